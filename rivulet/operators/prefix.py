@@ -150,8 +150,8 @@ def previous_value(
     carried as a struct, which is never null itself.
     """
     carried = F.struct(F.col(value).alias("v"))
-    out = running(df, keys, order, [Agg("_prev", "last", carried)], exclusive=True, block_rows=block_rows)
-    return out.withColumn(name, F.col("_prev.v")).drop("_prev")
+    out = running(df, keys, order, [Agg("_carried", "last", carried)], exclusive=True, block_rows=block_rows)
+    return out.withColumn(name, F.col("_carried.v")).drop("_carried")
 
 
 def global_running_max(
