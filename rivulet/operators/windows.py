@@ -152,22 +152,28 @@ def sessions(
     """Per key, merge rows into sessions of activity on ``clock``.
 
     Each row spans ``[t, t + gap)`` (a fixed gap, or a per-row ``gap`` column in
-    seconds). Rows are taken in time order; a row starts a new session when its
+    seconds). Rows starting at the same instant are first folded into one span,
+    so the scans below see one row per (key, start). Spans are taken in time
+    order; a span starts a new session when its
     start lies beyond the furthest end of all earlier spans of its key, so spans
     that overlap or touch merge. The furthest earlier end is a blocked running
     maximum and the session number a blocked running sum, both keyed, so a hot
     key stays spread over many tasks. Sessions end at their furthest span end.
     """
-    gap_us = (gap * MICROS).cast("long") if gap is not None else F.lit(int(gap_seconds * MICROS)).cast("long")
+    gap_us = gap.cast("long") * MICROS if gap is not None else F.lit(int(gap_seconds * MICROS)).cast("long")
     src = df.where(F.col(key).isNotNull()).select(
         key, "vc", _micros(clock).alias("_start"), (_micros(clock) + gap_us).alias("_end")
     )
-    blocked = with_blocks(src, "_start", block_micros)
+    spans = src.groupBy(key, "_start").agg(F.max("_end").alias("_end"), *count_and_sum())
+    blocked = with_blocks(spans, "_start", block_micros)
     reach = running(blocked, [key], "_start", [Agg("_reach", "max", F.col("_end"))], exclusive=True)
     new = F.when(F.col("_reach").isNull() | (F.col("_start") > F.col("_reach")), 1).otherwise(0).cast("long")
     numbered = running(reach, [key], "_start", [Agg("_session", "sum", new)])
     grouped = drop_blocks(numbered).groupBy(key, "_session").agg(
-        F.min("_start").alias("_s"), F.max("_end").alias("_e"), *count_and_sum()
+        F.min("_start").alias("_s"),
+        F.max("_end").alias("_e"),
+        F.sum("rows").alias("rows"),
+        F.sum("vc_sum").alias("vc_sum"),
     )
     return grouped.select(
         key,
