@@ -7,6 +7,7 @@ partitions at run time.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,15 +42,17 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and staged tables.
 
     The cluster names it in ``spark.checkpoint.dir``. Only where that setting is
-    unset (a local test session) is ``fallback`` installed in its place.
+    unset is ``fallback`` installed in its place; a local-mode session with
+    neither gets a fresh folder of its own, a cluster session an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if fallback is None and spark.sparkContext.master.startswith("local"):
+            fallback = tempfile.mkdtemp(prefix="rivulet-checkpoints-")
         if fallback is None:
             raise RuntimeError("spark.checkpoint.dir is not set and no fallback was given")
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
     return root.rstrip("/")
