@@ -28,6 +28,9 @@ def repartition_by_expression(spark: SparkSession, folder: str, n: int = 2, mode
     )
 
 
+CHANNEL_MODULO_PLACEMENT_SQL = "SELECT seq, channel, CAST(((channel % 2) + 2) % 2 AS INTEGER) AS partition FROM readings"
+
+
 def join_dynamic_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Readings above the threshold in force at their arrival (0 before the first rule)."""
     data = readings(spark, folder).where(F.col("vc").isNotNull()).select("seq", "id", "vc", "arrived")

@@ -145,6 +145,17 @@ def union_all(spark: SparkSession, folder: str) -> DataFrame:
     return sets.union_all(typed, parsed)
 
 
+TYPED_AND_PARSED_READINGS_SQL = """
+SELECT 'readings' AS origin, seq AS ref, id, ts, vc FROM readings
+UNION ALL
+SELECT 'lines' AS origin, line_id AS ref, f[1] AS id, CAST(f[2] AS BIGINT) AS ts, CAST(f[3] AS INTEGER) AS vc
+FROM (SELECT line_id, string_split(value, ',') AS f FROM sensor_lines)
+WHERE len(f) >= 3 AND f[1] <> ''
+  AND regexp_full_match(f[2], '^-?[0-9]+$') AND try_cast(f[2] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f[3], '^-?[0-9]+$') AND try_cast(f[3] AS INTEGER) IS NOT NULL
+"""
+
+
 def union_mapped(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric levels and text lines, each mapped by its own function to tagged text."""
     return sets.union_mapped(
@@ -178,6 +189,19 @@ def udf_scalar_hash(spark: SparkSession, folder: str, view: str = "readings_view
     return spark.sql(f"SELECT seq, id, {name}(id) AS id_hash FROM {view}")
 
 
+# Code points above U+FFFF are two UTF-16 code units (a surrogate pair).
+SENSOR_ID_HASH_SQL = """
+SELECT seq, id,
+  CASE WHEN id IS NULL THEN NULL WHEN id = '' THEN 0 ELSE CAST((list_reduce(
+    flatten(list_transform(string_split(id, ''), lambda ch: CASE WHEN unicode(ch) > 65535
+      THEN [55296 + ((unicode(ch) - 65536) >> 10), 56320 + ((unicode(ch) - 65536) & 1023)]
+      ELSE [unicode(ch)] END)),
+    lambda h, c: (h * 31 + c) % 4294967296, CAST(0 AS BIGINT)) + 2147483648) % 4294967296 - 2147483648 AS INTEGER)
+  END AS id_hash
+FROM readings
+"""
+
+
 def map_with_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Add one to each level in a per-task mapper with setup, teardown and the task index.
 
