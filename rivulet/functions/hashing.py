@@ -12,25 +12,30 @@ from pyspark.sql import functions as F
 
 STRING_HASH_NAME = "string_hash32"
 
-# The text is encoded as UTF-16BE and read four hex digits (one code unit) at a
-# time; the fold stays below 2^37, so 64-bit arithmetic is exact before the
-# final reduction to a signed 32-bit value.
-STRING_HASH_BODY = """
-CASE WHEN s IS NULL THEN NULL
-     WHEN s = '' THEN 0
-     ELSE CAST(
-       (aggregate(
-          transform(sequence(0, length(hex(encode(s, 'UTF-16BE'))) DIV 4 - 1),
-                    i -> CAST(conv(substring(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT)),
-          CAST(0 AS BIGINT),
-          (h, c) -> (h * 31 + c) % 4294967296)
-        + 2147483648) % 4294967296 - 2147483648 AS INT)
-END
+UNITS_HASH_NAME = "utf16_hex_hash32"
+
+# The text is encoded as UTF-16BE and its hex digits are read four at a time
+# (one code unit each); the fold stays below 2^37, so 64-bit arithmetic is exact
+# before the final reduction to a signed 32-bit value. The hex text is a
+# parameter of a helper function, so it is computed once per value.
+UNITS_HASH_BODY = """
+CAST((aggregate(
+        sequence(0, length(hx) DIV 4 - 1),
+        CAST(0 AS BIGINT),
+        (h, i) -> (h * 31 + CAST(conv(substring(hx, i * 4 + 1, 4), 16, 10) AS BIGINT)) % 4294967296)
+      + 2147483648) % 4294967296 - 2147483648 AS INT)
+"""
+
+STRING_HASH_BODY = f"""
+CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN 0 ELSE {UNITS_HASH_NAME}(hex(encode(s, 'UTF-16BE'))) END
 """
 
 
 def register_string_hash(spark: SparkSession, name: str = STRING_HASH_NAME) -> str:
     """Register the hash as a temporary SQL function and return its name."""
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {UNITS_HASH_NAME}(hx STRING) RETURNS INT RETURN {UNITS_HASH_BODY}"
+    )
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT RETURN {STRING_HASH_BODY}")
     return name
 

@@ -35,6 +35,32 @@ def register_split_words(spark: SparkSession, name: str = SPLIT_WORDS_NAME) -> s
     return name
 
 
+SPLIT_WORDS_ARRAY_NAME = "split_words_array"
+
+SPLIT_WORDS_ARRAY_BODY = """
+transform(
+  CASE WHEN line = '' THEN array('')
+       WHEN regexp_replace(line, ' +$', '') = '' THEN CAST(array() AS ARRAY<STRING>)
+       ELSE split(regexp_replace(line, ' +$', ''), ' ', -1) END,
+  (w, i) -> named_struct('pos', i, 'word', w, 'length', CAST(char_length(w) AS INT)))
+"""
+
+
+def register_split_words_array(spark: SparkSession, name: str = SPLIT_WORDS_ARRAY_NAME) -> str:
+    """Register ``name(line) -> ARRAY<STRUCT<pos, word, length>>``, the rows as one array.
+
+    A left lateral join of a table function is decorrelated into a join on the
+    whole input value; projecting ``name(line)`` and then ``LATERAL VIEW OUTER
+    inline`` over it keeps the same rows as a narrow ``Generate`` with outer
+    semantics.
+    """
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(line STRING) "
+        f"RETURNS ARRAY<STRUCT<pos: INT, word: STRING, length: INT>> RETURN {SPLIT_WORDS_ARRAY_BODY}"
+    )
+    return name
+
+
 @udtf(
     returnType=StructType(
         [StructField("pos", IntegerType()), StructField("word", StringType()), StructField("length", IntegerType())]

@@ -34,11 +34,16 @@ _BLOCK = "_blk"
 
 @dataclass(frozen=True)
 class Agg:
-    """One running aggregate: output ``name``, ``kind`` and the input column."""
+    """One running aggregate: output ``name``, ``kind`` and the input column.
+
+    ``exclusive`` leaves the current row out (the value before the row); when
+    unset, the ``running`` call's default applies.
+    """
 
     name: str
     kind: str
     expr: Column
+    exclusive: bool | None = None
 
 
 def _window_agg(kind: str, expr: Column) -> Column:
@@ -113,10 +118,14 @@ def running(
     keep_block = _BLOCK in df.columns
     blocked = df if keep_block else with_blocks(df, order, block_rows)
     part = keys + [_BLOCK]
-    upper = -1 if exclusive else Window.currentRow
-    w_in = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
+    ordered = Window.partitionBy(*part).orderBy(order)
+
+    def frame(a: Agg):
+        skip = exclusive if a.exclusive is None else a.exclusive
+        return ordered.rowsBetween(Window.unboundedPreceding, -1 if skip else Window.currentRow)
+
     within = blocked.select(
-        "*", *[_window_agg(a.kind, a.expr).over(w_in).alias(f"_w_{a.name}") for a in aggs]
+        "*", *[_window_agg(a.kind, a.expr).over(frame(a)).alias(f"_w_{a.name}") for a in aggs]
     )
     totals = blocked.groupBy(*part).agg(
         *[_block_total(a.kind, a.expr, order).alias(f"_t_{a.name}") for a in aggs]

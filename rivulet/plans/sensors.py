@@ -16,6 +16,7 @@ from rivulet.functions.aggregates import register_ratio_of_sums
 from rivulet.functions.hashing import register_string_hash
 from rivulet.functions.tables import register_top_values_per_group
 from rivulet.operators import sets, topn, transforms
+from rivulet.operators.partitioning import spread
 from rivulet.sources.collection import level_bands
 from rivulet.tables import load, readings
 
@@ -222,7 +223,7 @@ def map_with_setup(spark: SparkSession, folder: str) -> DataFrame:
         finally:
             del task
 
-    return readings(spark, folder).select("seq", "vc").mapInPandas(mapper, schema)
+    return spread(readings(spark, folder).select("seq", "vc"), "seq").mapInPandas(mapper, schema)
 
 
 def top_values(spark: SparkSession, folder: str) -> DataFrame:

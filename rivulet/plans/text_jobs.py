@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.tables import register_split_words
+from rivulet.functions.tables import register_split_words, register_split_words_array
 from rivulet.functions.text import tokenize as tokens_of
 from rivulet.functions.text import space_tokens, whitespace_tokens, word_tokens
 from rivulet.operators.windows import MICROS, tumbling_start_us
@@ -129,12 +129,18 @@ def udtf_lateral_inner(spark: SparkSession, folder: str, view: str = "word_lines
 
 
 def udtf_lateral_left(spark: SparkSession, folder: str, view: str = "word_lines_view") -> DataFrame:
-    """The same table function in a left lateral join: lines without words keep one null row."""
-    name = register_split_words(spark)
+    """The same splitting in a left lateral join: lines without words keep one null row.
+
+    The registered function returns the rows as an array; ``LATERAL VIEW OUTER
+    inline`` joins them to their line as a narrow generator, where a ``LEFT JOIN
+    LATERAL`` would be rewritten into a join on the whole line text.
+    """
+    name = register_split_words_array(spark)
     word_lines(spark, folder).createOrReplaceTempView(view)
     return spark.sql(
-        f"SELECT l.line_id, t.pos, t.word AS new_word, t.length AS new_length "
-        f"FROM {view} AS l LEFT JOIN LATERAL {name}(l.value) AS t ON TRUE"
+        f"SELECT l.line_id, t.pos, t.new_word, t.new_length "
+        f"FROM (SELECT line_id, {name}(value) AS words FROM {view}) AS l "
+        f"LATERAL VIEW OUTER inline(l.words) t AS pos, new_word, new_length"
     )
 
 

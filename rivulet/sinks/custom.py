@@ -12,28 +12,38 @@ from __future__ import annotations
 import json
 import uuid
 
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+
+from rivulet.operators.partitioning import spread
 
 
 def run_writer(df: DataFrame, writer_factory, epoch_id: int = 0) -> None:
-    """Hand every partition of ``df`` to a fresh writer from ``writer_factory``."""
+    """Hand every partition of ``df`` to a fresh writer from ``writer_factory``.
+
+    Rows reach Python as Arrow batches (``mapInArrow``) and are handed to the
+    writer one by one as ``Row`` objects of plain Python values; ``close`` runs
+    even when a hook fails.
+    """
 
-    def each_partition(rows):
+    def each_partition(batches):
         writer = writer_factory()
         pid = TaskContext.get().partitionId()
         error = None
         try:
             if writer.open(pid, epoch_id):
-                for row in rows:
-                    writer.process(row)
+                for batch in batches:
+                    for record in batch.to_pylist():
+                        writer.process(Row(**record))
         except Exception as exc:
             error = exc
             raise
         finally:
             writer.close(error)
+        yield pa.RecordBatch.from_pydict({"rows": pa.array([], pa.int64())})
 
-    df.foreachPartition(each_partition)
+    spread(df).mapInArrow(each_partition, "rows BIGINT").write.format("noop").mode("overwrite").save()
 
 
 class JsonLinesWriter:
