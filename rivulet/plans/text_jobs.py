@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.tables import register_split_words, register_split_words_array
 from rivulet.functions.text import tokenize as tokens_of
 from rivulet.functions.text import space_tokens, whitespace_tokens, word_tokens
+from rivulet.operators.prefix import Agg, running
 from rivulet.operators.windows import MICROS, tumbling_start_us
 from rivulet.tables import load
 
@@ -72,6 +73,25 @@ def space_token_counts(lines: DataFrame, text: str = "value") -> DataFrame:
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_count_running(spark: SparkSession, folder: str, lines_per_block: int = 1024) -> DataFrame:
+    """Every lower-case word occurrence with its word's count so far, in line and position order.
+
+    The order of an occurrence is ``line_id * 2^20 + pos``; the running count is a
+    blocked keyed scan, so a very frequent word is counted in many tasks.
+    """
+    tokens = tokens_of(word_lines(spark, folder), "words").withColumn(
+        "_order", F.col("line_id") * (1 << 20) + F.col("pos")
+    )
+    counted = running(tokens, ["token"], "_order", [Agg("count", "count", F.lit(1))], block_rows=lines_per_block << 20)
+    return counted.select("line_id", "pos", F.col("token").alias("word"), F.col("count").cast("long"))
+
+
+RUNNING_WORD_COUNTS_SQL = f"""
+SELECT line_id, pos, token AS word, row_number() OVER (PARTITION BY token ORDER BY line_id, pos) AS count
+FROM ({LOWER_CASE_WORD_TOKENS_SQL})
+"""
+
+
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Final single-space token counts over all lines (the running count's last state)."""
     return space_token_counts(word_lines(spark, folder))
