@@ -56,7 +56,7 @@ def test_map_with_setup(spark, odd):
 
     out = S.map_with_setup(spark, odd)
     src = spark.read.parquet(f"{odd}/readings.parquet")
-    n = src.rdd.getNumPartitions()
+    n = out.rdd.getNumPartitions()
     assert out.count() == src.count()
     joined = out.join(src.select("seq", "vc"), "seq")
     assert joined.where(~F.col("vc_plus_one").eqNullSafe(F.col("vc") + 1)).count() == 0
