@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.prefix import Agg, running
 
-MAX_BROADCAST_RULES = 100_000
+# Each data row is compared with every broadcast rule interval, so the broadcast
+# path is for small control tables only.
+MAX_BROADCAST_RULES = 1_000
 
 
 def full_history_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -219,7 +219,12 @@ def next_at_or_after(
 
 
 def timer_event_time(
-    df: DataFrame, delay_seconds: int = 5, watermark_delay_ms: int = 3000, key="id", block_rows=DEFAULT_BLOCK_ROWS
+    df: DataFrame,
+    delay_seconds: int = 5,
+    watermark_delay_ms: int = 3000,
+    key="id",
+    block_rows=DEFAULT_BLOCK_ROWS,
+    lookup_block_seconds: int = 60,
 ) -> DataFrame:
     """Distinct per-key event-time timers ``ts + delay`` and the row after which each fires.
 
@@ -227,7 +232,8 @@ def timer_event_time(
     for ``d`` fires after the first row whose running maximum reaches
     ``ceil((1000 d + delay + 1) / 1000)`` seconds, or after the timer's first
     registering row if that came later. Running-maximum records (the rows where
-    the maximum rises) are looked up with ``next_at_or_after``.
+    the maximum rises) are looked up with ``next_at_or_after``, in blocks of
+    ``lookup_block_seconds`` of event time.
     """
     src = df.where(F.col(key).isNotNull() & F.col("ts").isNotNull()).select("seq", key, "ts")
     timers = src.groupBy(key, (F.col("ts") + delay_seconds).alias("_deadline")).agg(F.min("seq").alias("_first"))
@@ -235,7 +241,7 @@ def timer_event_time(
     records = maxed.groupBy("_max").agg(F.min("seq").alias("_at"))
     need_ms = F.col("_deadline") * 1000 + watermark_delay_ms + 1
     queries = timers.withColumn("_need", F.ceil(need_ms / 1000).cast("long"))
-    found = next_at_or_after(queries, "_need", records, "_max", "_at", "_fire", block_rows=block_rows)
+    found = next_at_or_after(queries, "_need", records, "_max", "_at", "_fire", block_rows=lookup_block_seconds)
     return found.select(
         key,
         F.timestamp_seconds("_deadline").alias("deadline"),
