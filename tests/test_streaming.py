@@ -142,3 +142,44 @@ def test_word_count_files_round_trip(spark, scratch_dir):
     got = sorted(r.value for r in spark.read.text(f"{scratch_dir}/out").collect())
     assert got == ["hello: 2", "la: 1", "v: 1", "world: 2"]
     assert spark.read.text(f"{scratch_dir}/out").where(~F.col("value").contains(": ")).count() == 0
+
+
+def _memory_run(df, name, mode="append"):
+    q = df.writeStream.outputMode(mode).format("memory").queryName(name).trigger(availableNow=True).start()
+    q.awaitTermination()
+    return q
+
+
+def test_windowed_stream_totals_and_top_n(spark, scratch_dir):
+    from rivulet.streaming import windows as SW
+
+    # Times in seconds; the far-future row closes every earlier window and is left out.
+    pairs = [(1, 1), (2, 1), (3, 2), (6, 3), (7, 3), (8, 3), (11, 2), (1000, 9)]
+    rows = [(i + 1, "s", t, v) for i, (t, v) in enumerate(pairs)]
+    src = f"{scratch_dir}/src"
+    _write_batches(spark, [rows[:4], rows[4:7], rows[7:]], src)
+    stream = SW.event_time(spark.readStream.schema(READING).option("maxFilesPerTrigger", 1).parquet(src))
+    _memory_run(SW.windowed_totals_stream(stream, "10 seconds"), "tumbling_stream")
+    got = sorted((r.window_start.second, r.rows, r.vc_sum) for r in spark.table("tumbling_stream").collect())
+    assert got == [(0, 6, 13), (10, 1, 2)]
+    stream = SW.event_time(spark.readStream.schema(READING).option("maxFilesPerTrigger", 1).parquet(src))
+    _memory_run(SW.window_top_n_stream(stream), "top_stream")
+    got = {}
+    for r in spark.table("top_stream").collect():
+        got.setdefault(r.window_end.second, []).append((r.rank, r.vc, r["count"]))
+    assert sorted(got[5]) == [(1, 1, 2), (2, 2, 1)]
+    assert sorted(got[10]) == [(1, 3, 3), (2, 1, 2)]
+    assert sorted(got[15]) == [(1, 3, 3), (2, 2, 1)]
+
+
+def test_interval_join_stream(spark, scratch_dir):
+    from rivulet.streaming import windows as SW
+
+    lsrc, rsrc = f"{scratch_dir}/l", f"{scratch_dir}/r"
+    _write_batches(spark, [[("a", 9), ("b", 30)]], lsrc, "k string, t long")
+    _write_batches(spark, [[("a", 1), ("a", 7), ("a", 11), ("a", 12), ("b", 31), ("c", 9)]], rsrc, "k string, t long")
+    left = spark.readStream.schema("k string, t long").parquet(lsrc).withColumn("lt", F.timestamp_seconds("t"))
+    right = spark.readStream.schema("k string, t long").parquet(rsrc).withColumn("rt", F.timestamp_seconds("t"))
+    joined = SW.interval_join_stream(left.drop("t"), right.drop("t"), "k", "lt", "rt")
+    _memory_run(joined.select(F.col("l.k").alias("k"), F.unix_seconds("rt").alias("rt")), "join_stream")
+    assert sorted(tuple(r) for r in spark.table("join_stream").collect()) == [("a", 7), ("a", 11), ("b", 31)]
