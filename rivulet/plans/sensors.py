@@ -18,6 +18,7 @@ from rivulet.functions.tables import register_top_values_per_group
 from rivulet.operators import sets, topn, transforms
 from rivulet.operators.partitioning import spread
 from rivulet.sources.collection import level_bands
+from rivulet.session import scratch_path
 from rivulet.tables import load, readings
 
 
@@ -52,8 +53,14 @@ SELECT seq, 1 AS pos, coalesce(CAST(vc AS VARCHAR), 'null') AS value FROM readin
 
 
 def route_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Route every reading to exactly one of 's1', 's2' or 'main'."""
-    return transforms.route(readings(spark, folder)).select("seq", "route")
+    """Route every reading to exactly one of 's1', 's2' or 'main', one output folder per route.
+
+    The routed rows are written with one folder per route and read back; the
+    route column of the result comes from the folder each row landed in.
+    """
+    out = scratch_path(spark, "routes")
+    write_routes(transforms.route(readings(spark, folder)).select("seq", "route"), out)
+    return spark.read.parquet(out).select("seq", F.col("route").cast("string"))
 
 
 def write_routes(routed: DataFrame, path: str) -> None:
@@ -67,14 +74,18 @@ SELECT seq, CASE WHEN id = 's1' THEN 's1' WHEN id = 's2' THEN 's2' ELSE 'main' E
 
 
 def split_by_filters(spark: SparkSession, folder: str) -> DataFrame:
-    """Even and odd levels as two independent branches, tagged with the branch name."""
-    branches = transforms.split_by_filters(readings(spark, folder))
-    return sets.union_all(*[b.select("seq", F.lit(name).alias("branch"), "vc") for name, b in branches.items()])
-
+    """Even and odd levels as two independent branches, each written as its own output.
 
-def write_branches(split: DataFrame, path: str) -> None:
-    """Write each branch as its own output folder (``branch=<name>``)."""
-    split.write.mode("overwrite").partitionBy("branch").parquet(path)
+    Each branch is its own filter over the readings and its own write; the
+    result is the union of both outputs as read back, tagged with the branch.
+    """
+    out = scratch_path(spark, "branches")
+    branches = transforms.split_by_filters(readings(spark, folder))
+    for name, rows in branches.items():
+        rows.select("seq", "vc").write.mode("overwrite").parquet(f"{out}/{name}")
+    return sets.union_all(
+        *[spark.read.parquet(f"{out}/{name}").select("seq", F.lit(name).alias("branch"), "vc") for name in branches]
+    )
 
 
 EVEN_ODD_BRANCHES_SQL = """

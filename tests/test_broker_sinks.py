@@ -40,6 +40,7 @@ def test_database_round_trip(spark, small):
 
 def test_quarantine_plus_valid_is_everything(spark, odd):
     valid = BJ.sensor_file_ingest(spark, odd).count()
+    assert valid == BJ.valid_rows(BJ.parsed_sensor_lines(spark, odd)).count()
     rejected = BJ.sensor_file_quarantine(spark, odd)
     assert valid + rejected.count() == spark.read.parquet(f"{odd}/sensor_lines.parquet").count()
     assert rejected.where(F.col("reason").isNull()).count() == 0
@@ -54,14 +55,14 @@ def test_nested_messages_round_trip(spark, odd):
         "partition", "offset", "m.dt", F.col("m.countryCode").alias("country_code"),
         F.posexplode("m.data").alias("item", "it"),
     ).select("partition", "offset", F.col("item").cast("int"), "dt", "country_code", "it.type", "it.score", "it.level")
-    expected = BJ.country_score_ingest(spark, odd).withColumn("dt", F.date_format("dt", M.DT_FORMAT))
+    expected = BJ.country_score_items(spark, odd).withColumn("dt", F.date_format("dt", M.DT_FORMAT))
     assert sorted(map(tuple, items.collect())) == sorted(map(tuple, expected.collect()))
     assert messages.count() == BJ._valid_country_scores(spark, odd).count()
 
 
 def test_flat_messages_round_trip(spark, odd):
     got = {(r.partition, r.offset): json.loads(r.message) for r in BJ.json_flat_messages(spark, odd).collect()}
-    rows = BJ.audit_log_ingest(spark, odd).collect()
+    rows = BJ.audit_rows(spark, odd).collect()
     assert len(got) == len(rows)
     for r in rows:
         m = got[(r.partition, r.offset)]
@@ -103,3 +104,11 @@ def test_repartition_by_expression_places_exactly(spark, odd, mode):
     assert out.where(F.col("partition") != expected).count() == 0
     _, n = duck(odd, "SELECT count(*) FROM readings")
     assert out.count() == n[0][0]
+
+
+def test_match_read_back_reports_lost_and_extra_lines(spark):
+    # Made-up lines for the test: one copy of "a" lost, one "b" duplicated by the sink.
+    sent = spark.createDataFrame([(1, "h", "a"), (2, "h", "a"), (3, "h", "b"), (4, "h", "c")], "seq long, bucket string, line string")
+    back = spark.createDataFrame([("h", "a"), ("h", "b"), ("h", "b"), ("h", "c")], "bucket string, line string")
+    got = sorted((r.seq is None, r.seq, r.line) for r in SJ.match_read_back(sent, back, ["bucket", "line"]).collect())
+    assert got == [(False, 1, "a"), (False, 3, "b"), (False, 4, "c"), (True, None, "b")]
