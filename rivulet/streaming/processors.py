@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -51,3 +51,38 @@ def running_total_stream(readings: DataFrame, key: str = "id") -> DataFrame:
         outputMode="Append",
         timeMode="None",
     )
+
+
+ROW_COUNT_SCHEMA = StructType(
+    [StructField("seq", LongType()), StructField("channel", IntegerType()), StructField("row_count", LongType())]
+)
+COUNT_STATE_SCHEMA = StructType([StructField("count", LongType())])
+
+
+class RowCounterProcessor(StatefulProcessor):
+    """Per input channel: the running row count, kept in state across restarts."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", COUNT_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        start = int(self.count.get()[0]) if self.count.exists() else 0
+        counts = pd.Series(range(start + 1, start + len(batch) + 1), dtype="int64")
+        self.count.update((start + len(batch),))
+        yield pd.DataFrame(
+            {"seq": batch["seq"].astype("int64").to_numpy(), "channel": key[0], "row_count": counts.to_numpy()}
+        )
+
+    def close(self) -> None:
+        pass
+
+
+def row_counter_stream(readings: DataFrame, shard: str = "channel") -> DataFrame:
+    """Stream form of the per-channel row counter; counts continue after a restart."""
+    return readings.select("seq", shard).groupBy(shard).transformWithStateInPandas(
+        statefulProcessor=RowCounterProcessor(),
+        outputStructType=ROW_COUNT_SCHEMA,
+        outputMode="Append",
+        timeMode="None",
+    )

@@ -81,3 +81,26 @@ def interval_join_stream(
         F.col(f"l.{left_time}") - F.expr(f"INTERVAL {lower}"), F.col(f"l.{left_time}") + F.expr(f"INTERVAL {upper}")
     )
     return lw.join(rw, cond, "inner")
+
+
+def pay_timeout_alerts_stream(orders: DataFrame, timeout: str = "15 minutes", delay: str = "20 seconds") -> DataFrame:
+    """Stream of orders created but not paid within ``timeout`` of creation.
+
+    A watermarked left outer stream-stream join of creates with pays of the same
+    order inside the timeout: once the watermark passes ``create + timeout`` Spark
+    knows no pay can still match and emits the create with a null pay, which is
+    the timeout alert. Orders paid in time produce matched rows, filtered out.
+    """
+    action = F.lower(F.trim("action"))
+    timed = orders.withColumn("_t", F.timestamp_seconds("ts"))
+    creates = timed.where(action == "create").select(
+        F.col("order_id").alias("c_order"), F.col("_t").alias("create_time")
+    ).withWatermark("create_time", delay)
+    pays = timed.where(action == "pay").select(F.col("order_id").alias("p_order"), F.col("_t").alias("pay_time")).withWatermark(
+        "pay_time", delay
+    )
+    cond = (F.col("c_order") == F.col("p_order")) & F.col("pay_time").between(
+        F.col("create_time") - F.expr(f"INTERVAL {timeout}"), F.col("create_time") + F.expr(f"INTERVAL {timeout}")
+    )
+    joined = creates.join(pays, cond, "leftOuter")
+    return joined.where(F.col("p_order").isNull()).select(F.col("c_order").alias("order_id"), "create_time")

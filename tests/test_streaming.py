@@ -183,3 +183,72 @@ def test_interval_join_stream(spark, scratch_dir):
     joined = SW.interval_join_stream(left.drop("t"), right.drop("t"), "k", "lt", "rt")
     _memory_run(joined.select(F.col("l.k").alias("k"), F.unix_seconds("rt").alias("rt")), "join_stream")
     assert sorted(tuple(r) for r in spark.table("join_stream").collect()) == [("a", 7), ("a", 11), ("b", 31)]
+
+
+def test_row_counter_stream_continues_after_restart(spark, scratch_dir):
+    from rivulet.streaming.processors import row_counter_stream
+
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    schema = "seq long, channel int"
+    src, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        _run(
+            row_counter_stream(stream).writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", ckpt).trigger(availableNow=True).start()
+        )
+
+    _write_batches(spark, [[(1, 0), (2, 1), (3, 0)]], src, schema)
+    run()
+    _write_batches(spark, [[(4, 0), (5, 1)], [(6, 0)]], src, schema)
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [(1, 0, 1), (2, 1, 1), (3, 0, 2), (4, 0, 3), (5, 1, 2), (6, 0, 4)]
+
+
+def test_pay_timeout_alerts_stream(spark, scratch_dir):
+    from rivulet.streaming import windows as SW
+
+    schema = "order_id long, action string, ts long"
+    src = f"{scratch_dir}/src"
+    # Order 1 paid in time, 2 paid late, 3 never paid; a far-future row moves the watermark.
+    _write_batches(
+        spark,
+        [[(1, "create", 0), (2, "create", 10), (3, " CREATE", 20), (1, "pay", 100)], [(2, "pay", 2000)], [(9, "create", 100000)]],
+        src,
+        schema,
+    )
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    _memory_run(SW.pay_timeout_alerts_stream(stream), "timeouts")
+    assert sorted(r.order_id for r in spark.table("timeouts").collect()) == [2, 3]
+
+
+def test_hourly_line_stream_survives_restart(spark, scratch_dir):
+    from rivulet.sinks import files as FS
+
+    src, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    schema = "seq long, id string, ts long, vc int, arrived timestamp"
+    rows = spark.createDataFrame([(1, "s1", 1, 5)], "seq long, id string, ts long, vc int").withColumn(
+        "arrived", F.timestamp_seconds(F.lit(1772409600))
+    )
+    rows.write.mode("append").parquet(src)
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(src)
+        lines = stream.select(FS.hour_bucket().alias("bucket"), FS.reading_line().alias("line"))
+        q = (
+            lines.writeStream.format("text").option("path", out).option("checkpointLocation", ckpt)
+            .partitionBy("bucket").trigger(availableNow=True).start()
+        )
+        q.awaitTermination()
+
+    run()
+    run()
+    more = spark.createDataFrame([(2, " s2", None, None)], "seq long, id string, ts long, vc int").withColumn(
+        "arrived", F.timestamp_seconds(F.lit(1772413200))
+    )
+    more.write.mode("append").parquet(src)
+    run()
+    got = sorted((r.bucket, r.line) for r in FS.read_hourly_lines(spark, out).collect())
+    assert got == [("2026-03-02 00", "s1,1,5"), ("2026-03-02 01", " s2,null,null")]
