@@ -1,16 +1,19 @@
 """Stateful stream processors for the keyed running operators.
 
 Analytic windows are not allowed on streams, so the stream form of a running
-aggregate keeps its accumulator in keyed state (``transformWithStateInPandas``,
-RocksDB state store). Within a micro-batch a key's rows are sorted by ``seq``
-across all Arrow chunks before folding; results equal the table form as long
-as each key's ``seq`` rises from batch to batch.
+operator keeps its accumulator in keyed state (``transformWithStateInPandas``
+on the RocksDB state store). One processor, ``KeyedFold``, serves them all: per
+key and micro-batch it sorts the key's rows by ``seq`` across all Arrow chunks,
+hands them with the stored accumulator to a vectorized fold, emits the fold's
+rows and stores the new accumulator. Results equal the table form as long as
+each key's ``seq`` rises from batch to batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,70 +22,143 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-RUNNING_TOTAL_SCHEMA = StructType(
-    [StructField("seq", LongType()), StructField("id", StringType()), StructField("vc_total", LongType())]
-)
-TOTAL_STATE_SCHEMA = StructType([StructField("total", LongType())])
+Fold = Callable[[tuple, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple | None]]
+
 
+class KeyedFold(StatefulProcessor):
+    """A keyed fold over rows in ``order``, with its accumulator in value state."""
 
-class RunningTotalProcessor(StatefulProcessor):
-    """Per key: a 64-bit running total of ``vc``, emitted after every row."""
+    def __init__(self, fold: Fold, state_schema: StructType, order: str = "seq"):
+        self.fold = fold
+        self.state_schema = state_schema
+        self.order = order
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", TOTAL_STATE_SCHEMA)
+        self.acc = handle.getValueState("acc", self.state_schema)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        start = int(self.total.get()[0]) if self.total.exists() else 0
-        totals = batch["vc"].astype("int64").cumsum() + start
-        self.total.update((int(totals.iloc[-1]),))
-        yield pd.DataFrame({"seq": batch["seq"].astype("int64"), "id": key[0], "vc_total": totals.astype("int64")})
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable").reset_index(drop=True)
+        acc = tuple(self.acc.get()) if self.acc.exists() else None
+        out, acc = self.fold(key, batch, acc)
+        if acc is None:
+            self.acc.clear()
+        else:
+            self.acc.update(acc)
+        yield out
 
     def close(self) -> None:
         pass
 
 
-def running_total_stream(readings: DataFrame, key: str = "id") -> DataFrame:
-    """Stream form of the running total: one row per reading with its key's total so far."""
-    src = readings.where(F.col(key).isNotNull() & F.col("vc").isNotNull()).select("seq", key, "vc")
-    return src.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=RunningTotalProcessor(),
-        outputStructType=RUNNING_TOTAL_SCHEMA,
+def fold_stream(stream: DataFrame, key: str, fold: Fold, state_schema: StructType, output: StructType) -> DataFrame:
+    """Run ``fold`` per key of ``stream`` with keyed state; append-mode output."""
+    return stream.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=KeyedFold(fold, state_schema),
+        outputStructType=output,
         outputMode="Append",
         timeMode="None",
     )
 
 
+def _long(values) -> np.ndarray:
+    return np.asarray(values, dtype="int64")
+
+
+def total_fold(key, batch, acc):
+    """Running 64-bit total of ``vc``."""
+    start = acc[0] if acc else 0
+    totals = _long(batch["vc"]).cumsum() + start
+    return pd.DataFrame({"seq": _long(batch["seq"]), "id": key[0], "vc_total": totals}), (int(totals[-1]),)
+
+
+def count_fold(key, batch, acc):
+    """Running row count."""
+    start = acc[0] if acc else 0
+    counts = np.arange(start + 1, start + len(batch) + 1, dtype="int64")
+    return pd.DataFrame({"seq": _long(batch["seq"]), "channel": key[0], "row_count": counts}), (int(counts[-1]),)
+
+
+def jump_fold(key, batch, acc, limit: int = 10):
+    """Rows whose level differs from the key's previous level by more than ``limit`` (0 at first)."""
+    vc = _long(batch["vc"])
+    prev = np.concatenate([[acc[0] if acc else 0], vc[:-1]])
+    hit = np.abs(vc - prev) > limit
+    out = pd.DataFrame({"seq": _long(batch["seq"])[hit], "id": key[0], "vc": vc[hit].astype("int32"), "prev_vc": prev[hit].astype("int32")})
+    return out, (int(vc[-1]),)
+
+
+def ttl_fold(key, batch, acc, ttl_us: int = 5_000_000, store_above: int = 10):
+    """Emit the stored value if fresh (refreshing it), then store the level if above ``store_above``."""
+    value, touch = (acc[0], acc[1]) if acc else (None, None)
+    previous = []
+    for vc, clock in zip(batch["vc"], batch["clock_us"]):
+        if value is not None and clock - touch < ttl_us:
+            previous.append(value)
+            touch = clock
+        else:
+            previous.append(None)
+            value = touch = None
+        if vc is not None and not pd.isna(vc) and vc > store_above:
+            value, touch = int(vc), int(clock)
+    out = pd.DataFrame(
+        {"seq": _long(batch["seq"]), "id": key[0], "vc": pd.array(batch["vc"], dtype="Int32"), "previous": pd.array(previous, dtype="Int32")}
+    )
+    return out, (None if value is None else (value, int(touch)))
+
+
+TOTAL_STATE = StructType([StructField("total", LongType())])
+COUNT_STATE = StructType([StructField("count", LongType())])
+LAST_STATE = StructType([StructField("last", LongType())])
+TTL_STATE = StructType([StructField("value", LongType()), StructField("touched_us", LongType())])
+
+RUNNING_TOTAL_SCHEMA = StructType(
+    [StructField("seq", LongType()), StructField("id", StringType()), StructField("vc_total", LongType())]
+)
 ROW_COUNT_SCHEMA = StructType(
     [StructField("seq", LongType()), StructField("channel", IntegerType()), StructField("row_count", LongType())]
 )
-COUNT_STATE_SCHEMA = StructType([StructField("count", LongType())])
-
+JUMP_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("id", StringType()),
+        StructField("vc", IntegerType()),
+        StructField("prev_vc", IntegerType()),
+    ]
+)
+TTL_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("id", StringType()),
+        StructField("vc", IntegerType()),
+        StructField("previous", IntegerType()),
+    ]
+)
 
-class RowCounterProcessor(StatefulProcessor):
-    """Per input channel: the running row count, kept in state across restarts."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", COUNT_STATE_SCHEMA)
+def _keyed(readings: DataFrame, key: str) -> DataFrame:
+    return readings.where(F.col(key).isNotNull() & F.col("vc").isNotNull())
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        start = int(self.count.get()[0]) if self.count.exists() else 0
-        counts = pd.Series(range(start + 1, start + len(batch) + 1), dtype="int64")
-        self.count.update((start + len(batch),))
-        yield pd.DataFrame(
-            {"seq": batch["seq"].astype("int64").to_numpy(), "channel": key[0], "row_count": counts.to_numpy()}
-        )
 
-    def close(self) -> None:
-        pass
+def running_total_stream(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Stream form of the running total: one row per reading with its key's total so far."""
+    return fold_stream(_keyed(readings, key).select("seq", key, "vc"), key, total_fold, TOTAL_STATE, RUNNING_TOTAL_SCHEMA)
 
 
 def row_counter_stream(readings: DataFrame, shard: str = "channel") -> DataFrame:
     """Stream form of the per-channel row counter; counts continue after a restart."""
-    return readings.select("seq", shard).groupBy(shard).transformWithStateInPandas(
-        statefulProcessor=RowCounterProcessor(),
-        outputStructType=ROW_COUNT_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
-    )
+    return fold_stream(readings.select("seq", shard), shard, count_fold, COUNT_STATE, ROW_COUNT_SCHEMA)
+
+
+def jump_alerts_stream(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Stream form of the level-jump alerts."""
+    return fold_stream(_keyed(readings, key).select("seq", key, "vc"), key, jump_fold, LAST_STATE, JUMP_SCHEMA)
+
+
+def last_value_with_ttl_stream(readings: DataFrame, key: str = "id", clock: str = "arrived") -> DataFrame:
+    """Stream form of the stored high level that expires 5 s after its last read or write.
+
+    Expiry is decided on the rows' own clock, so replays give the same answer;
+    an expired value is cleared from state when its key is next seen.
+    """
+    src = readings.where(F.col(key).isNotNull()).select("seq", key, "vc", F.unix_micros(F.col(clock)).alias("clock_us"))
+    return fold_stream(src, key, ttl_fold, TTL_STATE, TTL_SCHEMA)

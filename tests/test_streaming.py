@@ -252,3 +252,43 @@ def test_hourly_line_stream_survives_restart(spark, scratch_dir):
     run()
     got = sorted((r.bucket, r.line) for r in FS.read_hourly_lines(spark, out).collect())
     assert got == [("2026-03-02 00", "s1,1,5"), ("2026-03-02 01", " s2,null,null")]
+
+
+def _stage_by_seq(spark, folder, path, parts=3):
+    readings = spark.read.parquet(f"{folder}/readings.parquet")
+    cuts = readings.select(F.percentile_approx("seq", [i / parts for i in range(1, parts)]).alias("q")).first()["q"]
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        part = readings
+        if lo is not None:
+            part = part.where(F.col("seq") > lo)
+        if hi is not None:
+            part = part.where(F.col("seq") <= hi)
+        part.coalesce(1).write.mode("append").parquet(path)
+    return readings
+
+
+def test_stream_folds_equal_table_jobs(spark, small, scratch_dir):
+    from rivulet.operators import running as R
+    from rivulet.streaming import processors as P
+
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    src = f"{scratch_dir}/src"
+    readings = _stage_by_seq(spark, small, src)
+    cases = {
+        "total": (P.running_total_stream, R.running_total),
+        "count": (P.row_counter_stream, R.partition_row_counter),
+        "jump": (P.jump_alerts_stream, R.jump_alerts),
+        "ttl": (P.last_value_with_ttl_stream, R.last_value_with_ttl),
+    }
+    for name, (stream_form, table_form) in cases.items():
+        stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        out, ckpt = f"{scratch_dir}/{name}-out", f"{scratch_dir}/{name}-ckpt"
+        _run(
+            stream_form(stream).writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", ckpt).trigger(availableNow=True).start()
+        )
+        got = spark.read.parquet(out)
+        expected = table_form(readings)
+        assert got.columns == expected.columns, name
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0, name
