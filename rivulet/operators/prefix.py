@@ -89,8 +89,10 @@ def with_blocks(df: DataFrame, order: str, block_rows: int = DEFAULT_BLOCK_ROWS)
 
     Keeping the column lets consecutive scans over the same key reuse the
     (key, block) partitioning of the previous one instead of shuffling again.
+    The block is the exact floor of ``order / block_rows`` in 64-bit integers.
     """
-    return df.withColumn(_BLOCK, F.floor(F.col(order) / F.lit(block_rows)).cast("long"))
+    o, b = f"CAST(`{order}` AS BIGINT)", int(block_rows)
+    return df.withColumn(_BLOCK, F.expr(f"({o} - pmod({o}, {b})) div {b}"))
 
 
 def drop_blocks(df: DataFrame) -> DataFrame:
