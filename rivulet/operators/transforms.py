@@ -7,8 +7,13 @@ streaming DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
@@ -109,3 +114,31 @@ def route(df: DataFrame, key: str = "id", routes: tuple[str, ...] = ("s1", "s2")
 def threshold_alerts(df: DataFrame, limit: int = 10, value: str = "vc") -> tuple[DataFrame, DataFrame]:
     """The main output (every row unchanged) and the warnings (value > limit)."""
     return df, df.where(F.col(value) > limit)
+
+
+def map_with_setup(
+    df: DataFrame,
+    map_batch: Callable[[pd.DataFrame, object, int], pd.DataFrame],
+    schema: StructType | str,
+    setup: Callable[[int], object] | None = None,
+    teardown: Callable[[object], None] | None = None,
+) -> DataFrame:
+    """A per-task mapper with setup, teardown and the task index.
+
+    ``setup(task)`` runs once per task before its first batch and returns a
+    resource; ``map_batch(batch, resource, task)`` maps each Arrow batch (as
+    pandas); ``teardown(resource)`` runs once after the last batch, also when a
+    batch fails. One output row per input row is the caller's contract.
+    """
+
+    def mapper(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get().partitionId()
+        resource = setup(task) if setup else None
+        try:
+            for batch in batches:
+                yield map_batch(batch, resource, task)
+        finally:
+            if teardown:
+                teardown(resource)
+
+    return df.mapInPandas(mapper, schema)

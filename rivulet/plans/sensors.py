@@ -7,7 +7,6 @@ tables registered under their names; tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -214,27 +213,23 @@ FROM readings
 """
 
 
+def _plus_one(batch, resource, task):
+    plus = batch["vc"].astype("Int64") + 1
+    return batch[["seq"]].assign(vc_plus_one=plus.astype("Int32"), task=task)
+
+
 def map_with_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Add one to each level in a per-task mapper with setup, teardown and the task index.
 
-    ``mapInPandas`` hands each task an iterator of Arrow batches: setup runs
-    before the first batch, teardown in ``finally`` after the last, even when a
-    batch fails, and the task index comes from the task context.
+    ``mapInPandas`` hands each task an iterator of Arrow batches; the mapper's
+    setup runs before the first batch and its teardown after the last, even
+    when a batch fails. The input is spread over the cores first.
     """
     schema = StructType(
         [StructField("seq", LongType()), StructField("vc_plus_one", IntegerType()), StructField("task", IntegerType())]
     )
-
-    def mapper(batches):
-        task = TaskContext.get().partitionId()
-        try:
-            for batch in batches:
-                plus = batch["vc"].astype("Int64") + 1
-                yield batch[["seq"]].assign(vc_plus_one=plus.astype("Int32"), task=task)
-        finally:
-            del task
-
-    return spread(readings(spark, folder).select("seq", "vc"), "seq").mapInPandas(mapper, schema)
+    src = spread(readings(spark, folder).select("seq", "vc"), "seq")
+    return transforms.map_with_setup(src, _plus_one, schema, setup=lambda task: {"task": task}, teardown=lambda r: r.clear())
 
 
 def top_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,3 +52,15 @@ def publish_stream(records: DataFrame, servers: str, checkpoint: str):
         .option("checkpointLocation", checkpoint)
         .start()
     )
+
+
+def message_records(messages: DataFrame, topic: str, text: str = "message") -> DataFrame:
+    """Broker records for exported JSON messages: unkeyed, value = UTF-8 message text.
+
+    The source position is kept as the record's origin so a reader of an
+    at-least-once target can drop repeats.
+    """
+    return messages.select(
+        "partition", "offset", F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
+        utf8(F.col(text)).alias("value"),
+    )

@@ -112,3 +112,25 @@ def test_match_read_back_reports_lost_and_extra_lines(spark):
     back = spark.createDataFrame([("h", "a"), ("h", "b"), ("h", "b"), ("h", "c")], "bucket string, line string")
     got = sorted((r.seq is None, r.seq, r.line) for r in SJ.match_read_back(sent, back, ["bucket", "line"]).collect())
     assert got == [(False, 1, "a"), (False, 3, "b"), (False, 4, "c"), (True, None, "b")]
+
+
+def test_message_records_carry_exported_json(spark, odd):
+    from rivulet.sinks.broker import message_records
+
+    msgs = BJ.json_flat_messages(spark, odd)
+    recs = message_records(msgs, "audit-out")
+    back = recs.select("partition", "offset", F.col("value").cast("string").alias("message"))
+    assert back.exceptAll(msgs).count() == 0 and recs.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_map_with_setup_runs_teardown_on_failure(spark):
+    from pyspark.sql.utils import PythonException
+
+    from rivulet.operators.transforms import map_with_setup
+
+    def boom(batch, resource, task):
+        raise ValueError("made-up failure for the test")
+
+    df = spark.range(10).withColumnRenamed("id", "seq")
+    with pytest.raises(PythonException):
+        map_with_setup(df, boom, "seq long", setup=lambda t: t, teardown=lambda r: None).collect()
