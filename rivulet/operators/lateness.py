@@ -27,16 +27,19 @@ def watermark_before(
     name: str = "watermark_ms",
     inclusive: bool = False,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    prior_max_ts: int | None = None,
 ) -> DataFrame:
     """Add the watermark (ms) in force before each row (after it, if ``inclusive``).
 
     ``1000 * max(event_seconds over earlier rows) - delay_ms - 1``; null when no
-    earlier row has an event time.
+    earlier row has an event time. ``prior_max_ts`` is the largest event time of
+    rows that came before all of ``df`` (earlier micro-batches of a stream).
     """
     out = global_running_max(
         df, order, F.col(event_seconds).cast("long"), "_max_ts", exclusive=not inclusive, block_rows=block_rows
     )
-    return out.withColumn(name, F.col("_max_ts") * 1000 - delay_ms - 1).drop("_max_ts")
+    top = F.col("_max_ts") if prior_max_ts is None else F.greatest(F.col("_max_ts"), F.lit(int(prior_max_ts)))
+    return out.withColumn(name, top * 1000 - delay_ms - 1).drop("_max_ts")
 
 
 def tumbling_bounds(event_seconds: Column, size_seconds: int, offset_seconds: int = 0) -> tuple[Column, Column]:
@@ -118,10 +121,11 @@ def classify_rows(
     lateness_ms: int = 2000,
     key: str = "id",
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    prior_max_ts: int | None = None,
 ) -> DataFrame:
     """Each row with its window (``_start``, ``_end`` in seconds) and lateness ``class``."""
     src = df.where(F.col(key).isNotNull() & F.col("ts").isNotNull())
-    marked = watermark_before(src, delay_ms=delay_ms, block_rows=block_rows)
+    marked = watermark_before(src, delay_ms=delay_ms, block_rows=block_rows, prior_max_ts=prior_max_ts)
     start, end = tumbling_bounds(F.col("ts"), size_seconds)
     return (
         marked.withColumn("_start", start)
@@ -130,9 +134,12 @@ def classify_rows(
     )
 
 
-def late_rows(df: DataFrame, size_seconds=10, delay_ms=3000, lateness_ms=2000, key="id", block_rows=DEFAULT_BLOCK_ROWS):
+def late_rows(
+    df: DataFrame, size_seconds=10, delay_ms=3000, lateness_ms=2000, key="id", block_rows=DEFAULT_BLOCK_ROWS,
+    prior_max_ts: int | None = None,
+):
     """Rows that arrive after their window has closed for good (the late side output)."""
-    classed = classify_rows(df, size_seconds, delay_ms, lateness_ms, key, block_rows)
+    classed = classify_rows(df, size_seconds, delay_ms, lateness_ms, key, block_rows, prior_max_ts)
     return classed.where(F.col("class") == "late").select(
         "seq", key, "ts", "vc", F.timestamp_seconds("_start").alias("window_start")
     )
@@ -187,11 +194,12 @@ def allowed_lateness(
     )
 
 
-def watermark_trace(df: DataFrame, delay_ms: int = 3000, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def watermark_trace(
+    df: DataFrame, delay_ms: int = 3000, block_rows: int = DEFAULT_BLOCK_ROWS, prior_max_ts: int | None = None
+) -> DataFrame:
     """Every row with the watermark (ms) in force when it arrived."""
-    return watermark_before(df.select("seq", "ts"), delay_ms=delay_ms, block_rows=block_rows).select(
-        "seq", "watermark_ms"
-    )
+    marked = watermark_before(df.select("seq", "ts"), delay_ms=delay_ms, block_rows=block_rows, prior_max_ts=prior_max_ts)
+    return marked.select("seq", "watermark_ms")
 
 
 def next_at_or_after(

@@ -9,6 +9,9 @@ to one folder per batch id, overwritten if the batch replays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -140,3 +143,55 @@ def start_ingest(
     writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def per_row_watermark_writer(
+    output: str,
+    marks: str,
+    job: Callable[[DataFrame, int | None], DataFrame],
+    event_seconds: str = "ts",
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+):
+    """A ``foreachBatch`` function giving every row the watermark in force at its arrival.
+
+    ``marks`` holds one row per committed batch id with the largest event time
+    seen up to that batch. A batch's rows get ``max(earlier batches)`` combined
+    with the running maximum inside the batch, which is exactly the per-row
+    watermark when each batch's ``seq`` values follow the previous ones.
+    ``job(batch, prior_max_ts)`` is the table operator to run (late rows, the
+    watermark audit); its result goes to ``output/batch=<id>`` and a replayed
+    batch overwrites its own files and mark. ``keep`` selects the rows whose
+    event time advances the watermark (default: non-null event time).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = None
+        try:
+            seen = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
+            prior = seen.agg(F.max("max_ts")).first()[0]
+        except AnalysisException:
+            prior = None
+        batch.persist()
+        try:
+            job(batch, prior).write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
+            advancing = keep(batch) if keep else batch.where(F.col(event_seconds).isNotNull())
+            top = advancing.agg(F.max(F.col(event_seconds).cast("long")).alias("m")).first()["m"]
+            newest = top if prior is None else (prior if top is None else max(prior, top))
+            mark = spark.createDataFrame([(int(batch_id), newest)], "batch_id BIGINT, max_ts BIGINT")
+            mark.write.mode("overwrite").parquet(f"{marks}/b={batch_id:012d}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def start_per_row_watermark(
+    stream: DataFrame, output: str, marks: str, checkpoint: str, job, keep=None, available_now: bool = True
+) -> StreamingQuery:
+    """Start a stream whose batches run ``job`` under the exact per-row watermark."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        per_row_watermark_writer(output, marks, job, keep=keep)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

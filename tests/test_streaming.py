@@ -292,3 +292,23 @@ def test_stream_folds_equal_table_jobs(spark, small, scratch_dir):
         expected = table_form(readings)
         assert got.columns == expected.columns, name
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0, name
+
+
+def test_per_row_watermark_stream_equals_table(spark, small, scratch_dir):
+    from rivulet.operators import lateness as L
+
+    src = f"{scratch_dir}/src"
+    readings = _stage_by_seq(spark, small, src)
+    def keyed(df):
+        return df.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+
+    cases = {
+        "late": (lambda b, prior: L.late_rows(b, prior_max_ts=prior), L.late_rows(readings), keyed),
+        "trace": (lambda b, prior: L.watermark_trace(b, prior_max_ts=prior), L.watermark_trace(readings), None),
+    }
+    for name, (job, expected, keep) in cases.items():
+        stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        out, marks, ckpt = f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-marks", f"{scratch_dir}/{name}-ckpt"
+        _run(jobs.start_per_row_watermark(stream, out, marks, ckpt, job, keep=keep))
+        got = spark.read.parquet(out).drop("batch")
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0, name
