@@ -128,7 +128,8 @@ def map_with_setup(
     ``setup(task)`` runs once per task before its first batch and returns a
     resource; ``map_batch(batch, resource, task)`` maps each Arrow batch (as
     pandas); ``teardown(resource)`` runs once after the last batch, also when a
-    batch fails. One output row per input row is the caller's contract.
+    batch fails. ``map_batch`` decides the output rows; keeping one per input
+    row is up to it.
     """
 
     def mapper(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

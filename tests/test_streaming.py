@@ -299,6 +299,7 @@ def test_per_row_watermark_stream_equals_table(spark, small, scratch_dir):
 
     src = f"{scratch_dir}/src"
     readings = _stage_by_seq(spark, small, src)
+
     def keyed(df):
         return df.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
 
