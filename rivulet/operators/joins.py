@@ -19,6 +19,12 @@ from rivulet.operators.prefix import Agg, running
 MAX_BROADCAST_RULES = 1_000
 
 
+def floor_to(value: Column, size: int) -> Column:
+    """``value`` rounded down to a multiple of ``size``, in 64-bit integers."""
+    v = value.cast("long")
+    return v - F.pmod(v, F.lit(size).cast("long"))
+
+
 def full_history_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Every pair of rows with equal keys, whenever either side arrived."""
     return left.join(right, keys, "inner")
@@ -28,8 +34,8 @@ def window_join(
     left: DataFrame, right: DataFrame, key: str, left_seconds: str, right_seconds: str, size_seconds: int = 10
 ) -> DataFrame:
     """Pairs with equal key whose times fall in the same tumbling window; adds window_start."""
-    lw = left.withColumn("_w", F.floor(F.col(left_seconds) / size_seconds) * size_seconds)
-    rw = right.withColumn("_w", F.floor(F.col(right_seconds) / size_seconds) * size_seconds)
+    lw = left.withColumn("_w", floor_to(F.col(left_seconds), size_seconds))
+    rw = right.withColumn("_w", floor_to(F.col(right_seconds), size_seconds))
     return lw.join(rw, [key, "_w"], "inner").withColumn("window_start", F.timestamp_seconds("_w")).drop("_w")
 
 
@@ -48,10 +54,10 @@ def interval_join(
     Times are integers (seconds). ``bucket`` is the width of the time buckets
     added to the join key; it should be at least ``upper - lower``.
     """
-    lo = F.floor((F.col(left_time) + lower) / bucket)
-    hi = F.floor((F.col(left_time) + upper) / bucket)
-    lb = left.withColumn("_b", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))
-    rb = right.withColumn("_b", F.floor(F.col(right_time) / bucket).cast("long"))
+    lo = floor_to(F.col(left_time) + lower, bucket)
+    hi = floor_to(F.col(left_time) + upper, bucket)
+    lb = left.withColumn("_b", F.explode(F.sequence(lo, hi, F.lit(bucket).cast("long"))))
+    rb = right.withColumn("_b", floor_to(F.col(right_time), bucket))
     cond = [
         lb[key] == rb[key],
         lb["_b"] == rb["_b"],

@@ -44,8 +44,9 @@ def watermark_before(
 
 def tumbling_bounds(event_seconds: Column, size_seconds: int, offset_seconds: int = 0) -> tuple[Column, Column]:
     """Start and end (epoch seconds) of the tumbling window holding ``event_seconds``."""
-    start = F.floor((event_seconds - offset_seconds) / size_seconds) * size_seconds + offset_seconds
-    return start.cast("long"), (start + size_seconds).cast("long")
+    t = event_seconds.cast("long")
+    start = t - F.pmod(t - F.lit(offset_seconds), F.lit(size_seconds))
+    return start, start + size_seconds
 
 
 def lateness_class(watermark_ms: Column, window_end_seconds: Column, lateness_ms: int = 0) -> Column:

@@ -27,20 +27,33 @@ def _micros(clock: str) -> Column:
 
 
 def tumbling_start_us(time_us: Column, size_seconds: float, offset_seconds: float = 0) -> Column:
-    """Start (epoch microseconds) of the tumbling window holding ``time_us``."""
+    """Start (epoch microseconds) of the tumbling window holding ``time_us``, in integer math."""
     size, offset = int(size_seconds * MICROS), int(offset_seconds * MICROS)
-    return (F.floor((time_us - offset) / size) * size + offset).cast("long")
+    t = time_us.cast("long")
+    return t - F.pmod(t - F.lit(offset), F.lit(size).cast("long"))
 
 
 def sliding_starts_us(time_us: Column, size_seconds: float, slide_seconds: float, offset_seconds: float = 0) -> Column:
-    """Array of the starts (epoch µs) of every sliding window holding ``time_us``."""
+    """Array of the starts (epoch µs) of every sliding window holding ``time_us``.
+
+    When the size is a whole number of slides every candidate start holds the
+    time, so the array is built directly; otherwise candidates are filtered.
+    """
     size, slide = int(size_seconds * MICROS), int(slide_seconds * MICROS)
     last = tumbling_start_us(time_us, slide_seconds, offset_seconds)
     copies = -(-size // slide)
-    starts = F.sequence(last - (copies - 1) * slide, last, F.lit(slide).cast("long"))
+    starts = F.array(*[last - k * slide for k in range(copies)])
+    if size % slide == 0:
+        return starts
     return F.filter(starts, lambda s: s + size > time_us)
 
 
+def _window_starts(time_us: Column, size_seconds: float, slide_seconds: float | None, offset_seconds: float) -> Column:
+    if slide_seconds is None or slide_seconds == size_seconds:
+        return tumbling_start_us(time_us, size_seconds, offset_seconds)
+    return F.explode(sliding_starts_us(time_us, size_seconds, slide_seconds, offset_seconds))
+
+
 def assign_windows(
     df: DataFrame,
     time_us: Column,
@@ -50,10 +63,7 @@ def assign_windows(
 ) -> DataFrame:
     """Add ``window_start`` / ``window_end`` (timestamps); sliding windows copy the row."""
     size = int(size_seconds * MICROS)
-    if slide_seconds is None or slide_seconds == size_seconds:
-        out = df.withColumn("_ws", tumbling_start_us(time_us, size_seconds, offset_seconds))
-    else:
-        out = df.withColumn("_ws", F.explode(sliding_starts_us(time_us, size_seconds, slide_seconds, offset_seconds)))
+    out = df.withColumn("_ws", _window_starts(time_us, size_seconds, slide_seconds, offset_seconds))
     return out.withColumn("window_start", F.timestamp_micros("_ws")).withColumn(
         "window_end", F.timestamp_micros(F.col("_ws") + size)
     ).drop("_ws")
@@ -78,11 +88,23 @@ def keyed_windows(
     aggs: list[Column] | None = None,
     offset_seconds: float = 0,
 ) -> DataFrame:
-    """Group rows by key and time window and aggregate (default: rows and vc_sum)."""
+    """Group rows by key and time window and aggregate (default: rows and vc_sum).
+
+    Rows are grouped by the window start as one 64-bit number; the start and
+    end timestamps are formed after the aggregation, once per group.
+    """
     src = df.where(F.col(key).isNotNull()) if key else df
-    windowed = assign_windows(src, time_us, size_seconds, slide_seconds, offset_seconds)
-    keys = ([key] if key else []) + ["window_start", "window_end"]
-    return windowed.groupBy(*keys).agg(*(aggs or count_and_sum()))
+    windowed = src.withColumn("_ws", _window_starts(time_us, size_seconds, slide_seconds, offset_seconds))
+    keys = [key] if key else []
+    grouped = windowed.groupBy(*keys, "_ws").agg(*(aggs or count_and_sum()))
+    size = int(size_seconds * MICROS)
+    rest = [c for c in grouped.columns if c not in (*keys, "_ws")]
+    return grouped.select(
+        *keys,
+        F.timestamp_micros("_ws").alias("window_start"),
+        F.timestamp_micros(F.col("_ws") + size).alias("window_end"),
+        *rest,
+    )
 
 
 def window_all(df: DataFrame, size_seconds: float = 10, key: str = "id") -> DataFrame:

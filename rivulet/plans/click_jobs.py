@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.joins import floor_to
 from rivulet.operators.prefix import previous_value
 from rivulet.operators.topn import ranked_counts
 from rivulet.tables import load
@@ -24,7 +25,7 @@ def distinct_clicks(spark: SparkSession, folder: str) -> DataFrame:
 def ad_click_province_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly distinct clicks per normalised province."""
     clicks = distinct_clicks(spark, folder)
-    hour = (F.floor(F.col("ts") / 3600) * 3600).cast("long")
+    hour = floor_to(F.col("ts"), 3600)
     counted = clicks.groupBy("province", hour.alias("_h")).agg(F.count(F.lit(1)).alias("clicks"))
     return counted.select(
         "province",
@@ -53,7 +54,7 @@ def ad_click_top_ads(spark: SparkSession, folder: str, n: int = 3, size: int = 3
     then copied into the 12 one-hour windows that cover it and summed.
     """
     clicks = distinct_clicks(spark, folder)
-    slot = (F.floor(F.col("ts") / slide) * slide).cast("long")
+    slot = floor_to(F.col("ts"), slide)
     per_slot = clicks.groupBy("province", "ad_id", slot.alias("_slot")).agg(F.count(F.lit(1)).alias("_n"))
     copies = size // slide
     ends = F.sequence(F.col("_slot") + slide, F.col("_slot") + copies * slide, F.lit(slide).cast("long"))
