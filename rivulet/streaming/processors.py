@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -106,11 +106,104 @@ def ttl_fold(key, batch, acc, ttl_us: int = 5_000_000, store_above: int = 10):
     return out, (None if value is None else (value, int(touch)))
 
 
+def rolling_sum_fold(key, batch, acc):
+    """Running sum; ts keeps the key's first row's value (state: first ts known, first ts, sum)."""
+    known, first_ts, start = acc if acc else (0, None, 0)
+    if not known:
+        first_ts, known = batch["ts"].iloc[0], 1
+        first_ts = None if pd.isna(first_ts) else int(first_ts)
+    sums = _long(batch["vc"]).cumsum() + start
+    out = pd.DataFrame({"seq": _long(batch["seq"]), "id": key[0], "ts": pd.array([first_ts] * len(batch), dtype="Int64"), "vc_sum": sums})
+    return out, (known, first_ts, int(sums[-1]))
+
+
+def min_max_fold(key, batch, acc):
+    """Running minimum and maximum; ts keeps the key's first row's value."""
+    known, first_ts, lo, hi = acc if acc else (0, None, None, None)
+    if not known:
+        first_ts, known = batch["ts"].iloc[0], 1
+        first_ts = None if pd.isna(first_ts) else int(first_ts)
+    vc = _long(batch["vc"])
+    mins = np.minimum.accumulate(vc if lo is None else np.concatenate([[lo], vc]))[-len(vc):]
+    maxs = np.maximum.accumulate(vc if hi is None else np.concatenate([[hi], vc]))[-len(vc):]
+    out = pd.DataFrame(
+        {"seq": _long(batch["seq"]), "id": key[0], "ts": pd.array([first_ts] * len(batch), dtype="Int64"),
+         "vc_min": mins.astype("int32"), "vc_max": maxs.astype("int32")}
+    )
+    return out, (known, first_ts, int(mins[-1]), int(maxs[-1]))
+
+
+def reduce_fold(key, batch, acc):
+    """Running reduce: this row's ts and the level summed so far."""
+    start = acc[0] if acc else 0
+    sums = _long(batch["vc"]).cumsum() + start
+    out = pd.DataFrame({"seq": _long(batch["seq"]), "id": key[0], "ts": pd.array(batch["ts"], dtype="Int64"), "vc_sum": sums})
+    return out, (int(sums[-1]),)
+
+
+def average_fold(key, batch, acc):
+    """Running mean of an exact 64-bit sum over a count."""
+    total, count = acc if acc else (0, 0)
+    sums = _long(batch["vc"]).cumsum() + total
+    counts = np.arange(count + 1, count + len(batch) + 1, dtype="int64")
+    out = pd.DataFrame({"seq": _long(batch["seq"]), "id": key[0], "vc_avg": sums / counts})
+    return out, (int(sums[-1]), int(counts[-1]))
+
+
+def top_values_fold(key, batch, acc, n: int = 3):
+    """After each row, the key's ``n`` largest levels so far, largest first."""
+    top = list(acc[0]) if acc else []
+    rows = []
+    for v in _long(batch["vc"]):
+        top = sorted(top + [int(v)], reverse=True)[:n]
+        rows.append(list(top))
+    return pd.DataFrame({"seq": _long(batch["seq"]), "id": key[0], f"top{n}": rows}), (top,)
+
+
+def changelog_fold(key, batch, acc):
+    """The running sum as '+I' / '-U' / '+U' rows; an unchanged sum emits nothing."""
+    old = acc[0] if acc else None
+    seqs, ops, sums = [], [], []
+    for seq, v in zip(_long(batch["seq"]), _long(batch["vc"])):
+        if old is None:
+            old = int(v)
+            seqs.append(int(seq)), ops.append("+I"), sums.append(old)
+        elif v != 0:
+            seqs += [int(seq), int(seq)]
+            ops += ["-U", "+U"]
+            sums += [old, old + int(v)]
+            old += int(v)
+    out = pd.DataFrame({"seq": pd.array(seqs, dtype="int64"), "op": ops, "id": key[0], "vc_sum": pd.array(sums, dtype="int64")})
+    return out, (old,)
+
+
 TOTAL_STATE = StructType([StructField("total", LongType())])
 COUNT_STATE = StructType([StructField("count", LongType())])
 LAST_STATE = StructType([StructField("last", LongType())])
 TTL_STATE = StructType([StructField("value", LongType()), StructField("touched_us", LongType())])
 
+FIRST_SUM_STATE = StructType(
+    [StructField("known", LongType()), StructField("first_ts", LongType()), StructField("total", LongType())]
+)
+FIRST_MIN_MAX_STATE = StructType(
+    [StructField("known", LongType()), StructField("first_ts", LongType()), StructField("lo", LongType()), StructField("hi", LongType())]
+)
+SUM_COUNT_STATE = StructType([StructField("total", LongType()), StructField("count", LongType())])
+TOP_STATE = StructType([StructField("top", ArrayType(LongType()))])
+
+
+def _schema(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in fields])
+
+
+ROLLING_SUM_SCHEMA = _schema(("seq", LongType()), ("id", StringType()), ("ts", LongType()), ("vc_sum", LongType()))
+MIN_MAX_SCHEMA = _schema(
+    ("seq", LongType()), ("id", StringType()), ("ts", LongType()), ("vc_min", IntegerType()), ("vc_max", IntegerType())
+)
+AVERAGE_SCHEMA = _schema(("seq", LongType()), ("id", StringType()), ("vc_avg", DoubleType()))
+TOP_SCHEMA = _schema(("seq", LongType()), ("id", StringType()), ("top3", ArrayType(IntegerType())))
+CHANGELOG_SCHEMA = _schema(("seq", LongType()), ("op", StringType()), ("id", StringType()), ("vc_sum", LongType()))
+
 RUNNING_TOTAL_SCHEMA = StructType(
     [StructField("seq", LongType()), StructField("id", StringType()), StructField("vc_total", LongType())]
 )
@@ -162,3 +255,37 @@ def last_value_with_ttl_stream(readings: DataFrame, key: str = "id", clock: str
     """
     src = readings.where(F.col(key).isNotNull()).select("seq", key, "vc", F.unix_micros(F.col(clock)).alias("clock_us"))
     return fold_stream(src, key, ttl_fold, TTL_STATE, TTL_SCHEMA)
+
+
+def _keyed_stream(readings: DataFrame, key: str, fold: Fold, state: StructType, output: StructType, cols=("seq", "vc")):
+    return fold_stream(_keyed(readings, key).select(*cols[:1], key, *cols[1:]), key, fold, state, output)
+
+
+def rolling_sum_stream(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Stream form of the rolling sum (first ts kept)."""
+    return _keyed_stream(readings, key, rolling_sum_fold, FIRST_SUM_STATE, ROLLING_SUM_SCHEMA, ("seq", "ts", "vc"))
+
+
+def rolling_min_max_stream(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Stream form of the rolling minimum and maximum (first ts kept)."""
+    return _keyed_stream(readings, key, min_max_fold, FIRST_MIN_MAX_STATE, MIN_MAX_SCHEMA, ("seq", "ts", "vc"))
+
+
+def rolling_reduce_stream(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Stream form of the rolling reduce (latest ts, running sum)."""
+    return _keyed_stream(readings, key, reduce_fold, TOTAL_STATE, ROLLING_SUM_SCHEMA, ("seq", "ts", "vc"))
+
+
+def running_average_stream(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Stream form of the running average."""
+    return _keyed_stream(readings, key, average_fold, SUM_COUNT_STATE, AVERAGE_SCHEMA)
+
+
+def running_top_values_stream(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Stream form of the running top three levels; state holds at most three values."""
+    return _keyed_stream(readings, key, top_values_fold, TOP_STATE, TOP_SCHEMA)
+
+
+def aggregate_changelog_stream(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Stream form of the running-sum changelog; retractions carry the previous sum."""
+    return _keyed_stream(readings, key, changelog_fold, TOTAL_STATE, CHANGELOG_SCHEMA)

@@ -280,6 +280,12 @@ def test_stream_folds_equal_table_jobs(spark, small, scratch_dir):
         "count": (P.row_counter_stream, R.partition_row_counter),
         "jump": (P.jump_alerts_stream, R.jump_alerts),
         "ttl": (P.last_value_with_ttl_stream, R.last_value_with_ttl),
+        "sum": (P.rolling_sum_stream, R.rolling_sum),
+        "minmax": (P.rolling_min_max_stream, R.rolling_min_max),
+        "reduce": (P.rolling_reduce_stream, R.rolling_reduce),
+        "avg": (P.running_average_stream, R.running_average),
+        "top": (P.running_top_values_stream, R.running_top_values),
+        "changelog": (P.aggregate_changelog_stream, R.aggregate_changelog),
     }
     for name, (stream_form, table_form) in cases.items():
         stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(src)
