@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -195,3 +195,28 @@ def start_per_row_watermark(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def top_values_writer(output: str, n: int = 2, value: str = "vc"):
+    """A ``foreachBatch`` function keeping the ``n`` largest positive values seen so far.
+
+    Each batch's own top ``n`` is a distributed take-ordered; it is merged with
+    the stored top ``n`` of the previous batch (``n`` rows) and written as the
+    version of this batch id, so a replayed batch rewrites the same version.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        mine = batch.where(F.col(value) > 0).select(value).orderBy(F.desc(value)).limit(n)
+        try:
+            earlier = spark.read.parquet(output).where(F.col("v") < batch_id)
+            newest = earlier.agg(F.max("v")).first()[0]
+            if newest is not None:
+                mine = mine.unionByName(earlier.where(F.col("v") == newest).select(value))
+        except AnalysisException:
+            pass
+        top = mine.orderBy(F.desc(value)).limit(n)
+        ranked = top.select(F.row_number().over(Window.orderBy(F.desc(value))).cast("int").alias("rank"), value)
+        ranked.write.mode("overwrite").parquet(f"{output}/v={batch_id:012d}")
+
+    return write

@@ -319,3 +319,26 @@ def test_per_row_watermark_stream_equals_table(spark, small, scratch_dir):
         _run(jobs.start_per_row_watermark(stream, out, marks, ckpt, job, keep=keep))
         got = spark.read.parquet(out).drop("batch")
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0, name
+
+
+def test_top_values_stream_merges_batches(spark, scratch_dir):
+    src, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    _write_batches(spark, [[(1, "s", 1, 3), (2, "s", 2, 6)], [(3, "s", 3, 12), (4, "s", 4, -5)], [(5, "s", 5, 12)]], src)
+    stream = spark.readStream.schema(READING).option("maxFilesPerTrigger", 1).parquet(src)
+    _run(
+        stream.writeStream.option("checkpointLocation", ckpt).foreachBatch(jobs.top_values_writer(out))
+        .trigger(availableNow=True).start()
+    )
+    got = sorted(tuple(r) for r in jobs.latest_version(spark, out).collect())
+    assert got == [(1, 12), (2, 12)]
+
+
+def test_user_writer_on_a_stream(spark, scratch_dir):
+    from rivulet.sinks.custom import JsonLinesWriter
+
+    src, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    _write_batches(spark, [[(1, "s1", 1, 1), (2, None, 2, None)], [(3, "s2", 3, 3)]], src)
+    stream = spark.readStream.schema(READING).option("maxFilesPerTrigger", 1).parquet(src)
+    _run(stream.writeStream.foreach(JsonLinesWriter(out)).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    got = sorted(tuple(r) for r in spark.read.schema(READING).json(out).collect())
+    assert got == [(1, "s1", 1, 1), (2, None, 2, None), (3, "s2", 3, 3)]
