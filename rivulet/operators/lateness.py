@@ -152,13 +152,20 @@ def allowed_lateness(
     """Window results that fire on time, then are revised once per tolerated row.
 
     Revision 0 aggregates the window's on-time rows (if any). Revision k is the
-    cumulative result after the window's k-th tolerated row in arrival order. The
-    on-time aggregate is a plain group-by; tolerated rows are few, and their
+    cumulative result after the window's k-th tolerated row in arrival order.
+    """
+    classed = classify_rows(df, size_seconds, delay_ms, lateness_ms, key, block_rows)
+    return window_revisions(classed, key)
+
+
+def window_revisions(classed: DataFrame, key: str = "id") -> DataFrame:
+    """Revisions per window from classified rows (``class``, ``_start``, ``_end``, seq, vc).
+
+    The on-time aggregate is a plain group-by; tolerated rows are few, and their
     cumulative sums are a running window per (key, window) over those rows only.
+    Classified rows may come from a table or from a stream's staged batches.
     """
-    classed = classify_rows(df, size_seconds, delay_ms, lateness_ms, key, block_rows).where(
-        F.col("class") != "late"
-    )
+    classed = classed.where(F.col("class") != "late")
     vc = F.col("vc").cast("long")
     on_time = (
         classed.where(F.col("class") == "on_time")
@@ -183,7 +190,9 @@ def allowed_lateness(
             .alias("vc_sum"),
         )
     )
-    firsts = on_time.select(key, "_start", "_end", F.lit(0).alias("revision"), F.col("_rows0").alias("rows"), F.col("_sum0").alias("vc_sum"))
+    firsts = on_time.select(
+        key, "_start", "_end", F.lit(0).alias("revision"), F.col("_rows0").alias("rows"), F.col("_sum0").alias("vc_sum")
+    )
     out = firsts.unionByName(revisions)
     return out.select(
         key,

@@ -342,3 +342,23 @@ def test_user_writer_on_a_stream(spark, scratch_dir):
     _run(stream.writeStream.foreach(JsonLinesWriter(out)).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     got = sorted(tuple(r) for r in spark.read.schema(READING).json(out).collect())
     assert got == [(1, "s1", 1, 1), (2, None, 2, None), (3, "s2", 3, 3)]
+
+
+def test_allowed_lateness_from_staged_stream_batches(spark, small, scratch_dir):
+    from rivulet.operators import lateness as L
+
+    src = f"{scratch_dir}/src"
+    readings = _stage_by_seq(spark, small, src)
+    staged, marks, ckpt = f"{scratch_dir}/staged", f"{scratch_dir}/marks", f"{scratch_dir}/ckpt"
+
+    def keyed(df):
+        return df.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+
+    def classify(batch, prior):
+        return L.classify_rows(batch, prior_max_ts=prior).where(F.col("class") != "late")
+
+    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    _run(jobs.start_per_row_watermark(stream, staged, marks, ckpt, classify, keep=keyed))
+    got = L.window_revisions(spark.read.parquet(staged).drop("batch"))
+    expected = L.allowed_lateness(readings)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
