@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.prefix import DEFAULT_BLOCK_ROWS, Agg, drop_blocks, previous_value, running, with_blocks
+from rivulet.operators.prefix import DEFAULT_BLOCK_ROWS, Agg, drop_blocks, running, with_blocks
 
 MICROS = 1_000_000
 
