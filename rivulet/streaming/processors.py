@@ -289,3 +289,56 @@ def running_top_values_stream(readings: DataFrame, key: str = "id") -> DataFrame
 def aggregate_changelog_stream(readings: DataFrame, key: str = "id") -> DataFrame:
     """Stream form of the running-sum changelog; retractions carry the previous sum."""
     return _keyed_stream(readings, key, changelog_fold, TOTAL_STATE, CHANGELOG_SCHEMA)
+
+
+HISTOGRAM_SCHEMA = _schema(
+    ("seq", LongType()), ("id", StringType()), ("vc", IntegerType()), ("vc_count", LongType()), ("distinct_values", LongType())
+)
+
+
+class HistogramProcessor(StatefulProcessor):
+    """Per key: how often each level was seen (map state) and how many distinct levels."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counts = handle.getMapState(
+            "counts", StructType([StructField("vc", IntegerType())]), StructType([StructField("n", LongType())])
+        )
+        self.distinct = handle.getValueState("distinct", StructType([StructField("d", LongType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable").reset_index(drop=True)
+        distinct = int(self.distinct.get()[0]) if self.distinct.exists() else 0
+        seen: dict[int, int] = {}
+        counts, totals = [], []
+        for v in batch["vc"]:
+            v = int(v)
+            if v in seen:
+                c = seen[v] + 1
+            elif self.counts.containsKey((v,)):
+                c = int(self.counts.getValue((v,))[0]) + 1
+            else:
+                c = 1
+            distinct += c == 1
+            seen[v] = c
+            counts.append(c)
+            totals.append(distinct)
+        for v, c in seen.items():
+            self.counts.updateValue((v,), (c,))
+        self.distinct.update((distinct,))
+        yield pd.DataFrame(
+            {"seq": _long(batch["seq"]), "id": key[0], "vc": _long(batch["vc"]).astype("int32"),
+             "vc_count": _long(counts), "distinct_values": _long(totals)}
+        )
+
+    def close(self) -> None:
+        pass
+
+
+def running_histogram_stream(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Stream form of the running histogram; the full histogram lives in map state."""
+    return _keyed(readings, key).select("seq", key, "vc").groupBy(key).transformWithStateInPandas(
+        statefulProcessor=HistogramProcessor(),
+        outputStructType=HISTOGRAM_SCHEMA,
+        outputMode="Append",
+        timeMode="None",
+    )

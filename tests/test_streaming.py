@@ -286,6 +286,7 @@ def test_stream_folds_equal_table_jobs(spark, small, scratch_dir):
         "avg": (P.running_average_stream, R.running_average),
         "top": (P.running_top_values_stream, R.running_top_values),
         "changelog": (P.aggregate_changelog_stream, R.aggregate_changelog),
+        "histogram": (P.running_histogram_stream, R.running_histogram),
     }
     for name, (stream_form, table_form) in cases.items():
         stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(src)
