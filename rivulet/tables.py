@@ -14,7 +14,12 @@ READING_COLUMNS = ["seq", "id", "ts", "vc", "channel", "arrived"]
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``."""
+    """Read table ``name`` from ``folder``.
+
+    The workload's clocks are UTC: formatted times (hour buckets, window labels)
+    and calendar days are UTC, so loading pins the session time zone to UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -134,3 +134,12 @@ def test_map_with_setup_runs_teardown_on_failure(spark):
     df = spark.range(10).withColumnRenamed("id", "seq")
     with pytest.raises(PythonException):
         map_with_setup(df, boom, "seq long", setup=lambda t: t, teardown=lambda r: None).collect()
+
+
+def test_jobs_format_times_in_utc_whatever_the_session_zone(spark, odd):
+    from rivulet.plans import window_jobs as WJ
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    got = WJ.window_aggregate_labelled(spark, odd)
+    assert_same(got, odd, WJ.LABELLED_ARRIVAL_WINDOW_TOTALS_SQL)
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
