@@ -220,3 +220,51 @@ def top_values_writer(output: str, n: int = 2, value: str = "vc"):
         ranked.write.mode("overwrite").parquet(f"{output}/v={batch_id:012d}")
 
     return write
+
+
+def arrival_timers_writer(fired: str, pending: str, delay_seconds: int = 5, key: str = "id", clock: str = "arrived"):
+    """A ``foreachBatch`` function for per-key arrival-clock timers that survive restarts.
+
+    Each reading sets a timer ``clock + delay`` for its key. Timers not yet fired
+    are kept in ``pending/v=<batch id>``; a batch adds its own timers, fires those
+    its arrivals reach (the first reading at or after the deadline, found with
+    the table as-of operator) into ``fired/batch=<id>`` and carries the rest.
+    With the arrival clock rising across batches this equals the table job.
+    """
+    from rivulet.operators.lateness import next_at_or_after
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col(key).isNotNull()).select("seq", key, F.unix_micros(F.col(clock)).alias("_us"))
+        timers = rows.select(key, (F.col("_us") + delay_seconds * 1_000_000).alias("_deadline"))
+        try:
+            earlier = spark.read.parquet(pending).where(F.col("v") < batch_id)
+            newest = earlier.agg(F.max("v")).first()[0]
+            if newest is not None:
+                timers = timers.unionByName(earlier.where(F.col("v") == newest).select(key, "_deadline"))
+        except AnalysisException:
+            pass
+        timers = timers.distinct()
+        records = rows.groupBy("_us").agg(F.min("seq").alias("_at"))
+        found = next_at_or_after(timers, "_deadline", records, "_us", "_at", "fired_after_seq").persist()
+        try:
+            found.where(F.col("fired_after_seq").isNotNull()).select(
+                key, F.timestamp_micros("_deadline").alias("deadline"), "fired_after_seq"
+            ).write.mode("overwrite").parquet(f"{fired}/batch={batch_id:012d}")
+            found.where(F.col("fired_after_seq").isNull()).select(key, "_deadline").write.mode("overwrite").parquet(
+                f"{pending}/v={batch_id:012d}"
+            )
+        finally:
+            found.unpersist()
+
+    return write
+
+
+def arrival_timer_results(spark: SparkSession, fired: str, pending: str, key: str = "id") -> DataFrame:
+    """Fired timers plus the timers still pending after the newest batch (fired_after_seq null)."""
+    done = spark.read.parquet(fired).drop("batch")
+    newest = spark.read.parquet(pending).agg(F.max("v")).first()[0]
+    waiting = spark.read.parquet(pending).where(F.col("v") == newest).select(
+        key, F.timestamp_micros("_deadline").alias("deadline"), F.lit(None).cast("long").alias("fired_after_seq")
+    )
+    return done.unionByName(waiting)

@@ -363,3 +363,24 @@ def test_allowed_lateness_from_staged_stream_batches(spark, small, scratch_dir):
     got = L.window_revisions(spark.read.parquet(staged).drop("batch"))
     expected = L.allowed_lateness(readings)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_arrival_timers_stream_equals_table(spark, small, scratch_dir):
+    from rivulet.operators import lateness as L
+
+    src = f"{scratch_dir}/src"
+    readings = _stage_by_seq(spark, small, src)
+    fired, pending, ckpt = f"{scratch_dir}/fired", f"{scratch_dir}/pending", f"{scratch_dir}/ckpt"
+
+    def run():
+        stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        _run(
+            stream.writeStream.option("checkpointLocation", ckpt).foreachBatch(jobs.arrival_timers_writer(fired, pending))
+            .trigger(availableNow=True).start()
+        )
+
+    run()
+    run()
+    got = jobs.arrival_timer_results(spark, fired, pending)
+    expected = L.timer_processing_time(readings, 5)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
