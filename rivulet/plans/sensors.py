@@ -95,9 +95,17 @@ SELECT seq, 'odd' AS branch, vc FROM readings WHERE vc % 2 = 1
 
 
 def threshold_alerts(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
-    """Warnings for readings above the limit; the main output is every reading."""
-    _main, warnings = transforms.threshold_alerts(readings(spark, folder), limit)
-    return warnings.select("seq", "id", "vc")
+    """Write the main output (every reading) and the warnings (level above the limit); return the warnings.
+
+    Both outputs come from one pass over the readings and are written as their
+    own folders, ``main`` and ``warnings``, below a fresh folder of the
+    checkpoint root.
+    """
+    out = scratch_path(spark, "threshold-alerts")
+    main, warnings = transforms.threshold_alerts(readings(spark, folder), limit)
+    main.write.mode("overwrite").parquet(f"{out}/main")
+    warnings.select("seq", "id", "vc").write.mode("overwrite").parquet(f"{out}/warnings")
+    return spark.read.parquet(f"{out}/warnings")
 
 
 HIGH_LEVEL_WARNINGS_SQL = "SELECT seq, id, vc FROM readings WHERE vc > 10"

@@ -71,3 +71,11 @@ def test_python_table_function_matches_sql_one(spark, odd):
     a = spark.sql(f"SELECT l.line_id, t.* FROM wl l, LATERAL {sql_name}(l.value) t")
     b = spark.sql(f"SELECT l.line_id, t.* FROM wl l, LATERAL {py_name}(l.value) t")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_threshold_alerts_writes_main_output(spark, odd):
+    warnings = S.threshold_alerts(spark, odd)
+    folder = warnings.inputFiles()[0].rsplit("/warnings/", 1)[0]
+    main = spark.read.parquet(f"{folder}/main")
+    src = spark.read.parquet(f"{odd}/readings.parquet")
+    assert main.exceptAll(src.select(*main.columns)).count() == 0 and main.count() == src.count()
