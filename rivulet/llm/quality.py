@@ -95,11 +95,11 @@ class _Pulls(dict):
 
     def __init__(self, model: QualityModel):
         super().__init__()
-        self.model = model
+        self.pull = model.pull.tolist()  # single entries of a list are read much faster
 
     def __missing__(self, word: str) -> complex:
         buckets = subwords(word)
-        self[word] = found = complex(float(self.model.pull[buckets].sum()), len(buckets))
+        self[word] = found = complex(sum([self.pull[b] for b in buckets]), len(buckets))
         return found
 
 
