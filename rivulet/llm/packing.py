@@ -28,7 +28,10 @@ WINDOW_SEQUENCES = 64
 END_OF_DOCUMENT = 2
 CACHED_WORDS = 1_000_000
 
+#: Python splits at these, tokenizers do not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
+_ODD_SPLIT = re.compile("[ \t\n\r\x0b\x0c]+")
+_MARKS = ".,;:!?"
 
 
 class WordTokens(dict):
@@ -44,17 +47,42 @@ class WordTokens(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def _learn(self, words: set[str]) -> None:
+        """Add new words. Those of letters alone are encoded in one go and parted where a word ends."""
+        letters = [w for w in words if w.isalpha()]
+        for at in range(0, len(letters), 1000):
+            part = letters[at : at + 1000]
+            (ids,) = self._ids([" ".join(part)])
+            stops = ((np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1) * 4).tolist()
+            if len(stops) == len(part):
+                self.update(zip(part, map(ids.__getitem__, map(slice, [0, *stops], stops))))
+        rest = [w for w in words if w not in self]
+        self.update(zip(rest, self._ids(rest)))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         if len(self) > CACHED_WORDS:
             self.clear()
+        split = [_ODD_SPLIT.split(t) if _ODD_SPACE.search(t) else t.split() for t in (x or "" for x in texts)]
+        marked, new = [], set()
+        for word in set().union(*split) - self.keys():
+            bare = word.rstrip(_MARKS)
+            if len(bare) < len(word) and bare.isalpha():  # its letters and its marks are tokens of their own
+                marked.append((word, bare, word[len(bare) :]))
+                new.update(marked[-1][1:])
+            else:
+                new.add(word)
+        self._learn(new - self.keys())
+        self.update((word, self[bare] + self[marks]) for word, bare, marks in marked)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for text in texts:
-            text = text or ""
-            words = re.split("[ \t\n\r\x0b\x0c]+", text) if _ODD_SPACE.search(text) else text.split()
-            new = [w for w in set(words) if w not in self]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
+        for words in split:
             yield b"".join(map(self.__getitem__, words)) + end
 
 
@@ -76,8 +104,8 @@ def tokenized(documents: DataFrame, tokenizer: str, key: str = "doc_id") -> Data
         words = _words[tokenizer]
         served: dict[str | None, int] = {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 1024):
+                rows = batch.slice(at, 1024)
                 ids = list(words.encode(rows["text"].to_pylist()))
                 starts = []
                 for source, x in zip(rows["source"].to_pylist(), ids):
