@@ -306,12 +306,10 @@ def idle_source_report(
         (F.floor(F.col("_hi") / period_us) * period_us).cast("long").alias("_hi_m"),
     )
     firsts = per_period.groupBy(source).agg(F.min("_m").alias("_first_m"))
-    grid = firsts.join(F.broadcast(bounds), how="inner", on=F.lit(True)).select(
-        source,
-        F.explode(
-            F.sequence(F.greatest("_first_m", "_lo_m"), F.col("_hi_m"), F.lit(period_us).cast("long"))
-        ).alias("_m"),
-    )
+    start = F.greatest("_first_m", "_lo_m")
+    # An input that first arrives after the last report time has no report; a null sequence gives no rows.
+    reports = F.when(start <= F.col("_hi_m"), F.sequence(start, F.greatest(start, "_hi_m"), F.lit(period_us).cast("long")))
+    grid = firsts.join(F.broadcast(bounds), how="inner", on=F.lit(True)).select(source, F.explode(reports).alias("_m"))
     w = Window.partitionBy(source).orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
     state = (
         grid.join(per_period, [source, "_m"], "left")

@@ -308,21 +308,23 @@ FROM weighted_scores GROUP BY name
 def source_collection(spark: SparkSession, folder: str) -> DataFrame:
     """A literal lookup table of level bands, joined to every reading and counted per band.
 
-    The band table comes from literal rows in the job; its size is fixed, so it
-    is broadcast and matched with a range condition on each reading's level.
+    Readings are counted per level first, so that only the distinct levels meet the
+    bands. The band table comes from literal rows in the job; its size is fixed, so it
+    is broadcast and matched with a range condition.
     """
-    bands = level_bands(spark)
-    src = readings(spark, folder).where(F.col("vc").isNotNull()).select("vc")
-    b = F.broadcast(bands)
-    joined = src.join(b, (src["vc"] >= b["lo"]) & (src["vc"] < b["hi"]), "right")
-    return joined.groupBy("band", "lo", "hi").agg(F.count(src["vc"]).alias("readings"))
+    levels = readings(spark, folder).where(F.col("vc").isNotNull()).groupBy("vc").count()
+    b = F.broadcast(level_bands(spark))
+    last = (levels["vc"] == b["hi"]) & (b["hi"] == 2147483647)
+    joined = levels.join(b, (levels["vc"] >= b["lo"]) & ((levels["vc"] < b["hi"]) | last), "right")
+    return joined.groupBy("band", "lo", "hi").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("readings"))
 
 
 READINGS_PER_LEVEL_BAND_SQL = """
 WITH bands(band, lo, hi) AS (VALUES
   ('negative', -2147483648, 0), ('low', 0, 30), ('normal', 30, 70), ('high', 70, 101), ('spike', 101, 2147483647))
 SELECT band, lo, hi, count(r.vc) AS readings
-FROM bands LEFT JOIN readings r ON r.vc >= bands.lo AND r.vc < bands.hi
+FROM bands LEFT JOIN readings r
+  ON r.vc >= bands.lo AND (r.vc < bands.hi OR (r.vc = bands.hi AND bands.hi = 2147483647))
 GROUP BY band, lo, hi
 """
 

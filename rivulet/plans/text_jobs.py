@@ -7,7 +7,7 @@ leave every task as one partial row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.tables import register_split_words, register_split_words_array
@@ -15,6 +15,7 @@ from rivulet.functions.text import tokenize as tokens_of
 from rivulet.functions.text import space_tokens, whitespace_tokens, word_tokens
 from rivulet.operators.prefix import Agg, running
 from rivulet.operators.windows import MICROS, tumbling_start_us
+from rivulet.session import scratch_path
 from rivulet.tables import load
 
 
@@ -44,8 +45,10 @@ def word_counts(lines: DataFrame, text: str = "value") -> DataFrame:
 
 
 def word_count_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Lower-case word counts over every text line."""
-    return word_counts(word_lines(spark, folder))
+    """Write a ``word: count`` line per lower-case word of all text lines; return the counts read back."""
+    out = scratch_path(spark, "word-counts")
+    write_word_counts(word_counts(word_lines(spark, folder)), out)
+    return read_word_counts(spark, out)
 
 
 def write_word_counts(counts: DataFrame, path: str) -> None:
@@ -54,6 +57,12 @@ def write_word_counts(counts: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").text(path)
 
 
+def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts that ``write_word_counts`` wrote; words hold no colon."""
+    parts = F.split(F.col("value"), ": ")
+    return spark.read.text(path).select(parts[0].alias("word"), parts[1].cast("long").alias("count"))
+
+
 def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Read every file under ``input_path`` as lines, count words, write ``word: count`` lines."""
     lines = spark.read.schema("value STRING").text(input_path)
@@ -76,14 +85,22 @@ def space_token_counts(lines: DataFrame, text: str = "value") -> DataFrame:
 def word_count_running(spark: SparkSession, folder: str, lines_per_block: int = 1024) -> DataFrame:
     """Every lower-case word occurrence with its word's count so far, in line and position order.
 
-    The order of an occurrence is ``line_id * 2^20 + pos``; the running count is a
-    blocked keyed scan, so a very frequent word is counted in many tasks.
+    A word's occurrences are counted before each line by a blocked keyed scan, so a very
+    frequent word is counted in many tasks, and then within the line by position.
     """
-    tokens = tokens_of(word_lines(spark, folder), "words").withColumn(
-        "_order", F.col("line_id") * (1 << 20) + F.col("pos")
+    return running_word_counts(tokens_of(word_lines(spark, folder), "words"), lines_per_block)
+
+
+def running_word_counts(tokens: DataFrame, lines_per_block: int = 1024) -> DataFrame:
+    """The running count of each token of (line_id, pos, token), for lines of any length."""
+    per_line = tokens.groupBy("token", "line_id").agg(F.count(F.lit(1)).alias("_here"))
+    earlier = running(
+        per_line, ["token"], "line_id", [Agg("_before", "sum", F.col("_here"))], exclusive=True, block_rows=lines_per_block
     )
-    counted = running(tokens, ["token"], "_order", [Agg("count", "count", F.lit(1))], block_rows=lines_per_block << 20)
-    return counted.select("line_id", "pos", F.col("token").alias("word"), F.col("count").cast("long"))
+    in_line = F.row_number().over(Window.partitionBy("token", "line_id").orderBy("pos"))
+    counted = tokens.withColumn("_nth", in_line).join(earlier, ["token", "line_id"])
+    count = F.coalesce("_before", F.lit(0)) + F.col("_nth")
+    return counted.select("line_id", "pos", F.col("token").alias("word"), count.cast("long").alias("count"))
 
 
 RUNNING_WORD_COUNTS_SQL = f"""

@@ -31,10 +31,13 @@ def hour_bucket(clock: str = "arrived") -> Column:
 
 
 def write_hourly_lines(lines: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
-    """Write ``line`` values as UTF-8 text under ``path/bucket=<hour>/``; files roll by rows."""
+    """Write ``line`` values as UTF-8 text under ``path/bucket=<hour>/``; files roll by rows.
+
+    Lines are brought together by hour, and a large hour is split over several tasks.
+    """
     (
         lines.select("bucket", "line")
-        .repartition("bucket")
+        .hint("rebalance", "bucket")
         .write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("bucket")

@@ -1,21 +1,15 @@
-"""Small literal tables, generated sequences and generated tables.
-
-Literal rows suit rules and lookups whose size is fixed by the job. Generated
-sources are pure functions of a row index, so they are repeatable and every
-task computes its own slice with no data movement.
-"""
+"""Small literal tables: rules and lookups whose size is fixed by the job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 LEVEL_BAND_SCHEMA = StructType(
     [StructField("band", StringType()), StructField("lo", IntegerType()), StructField("hi", IntegerType())]
 )
 
-# Water-level bands as [lo, hi): names and bounds of the lookup.
+# Water-level bands as [lo, hi): names and bounds of the lookup. The last band holds its upper bound too.
 LEVEL_BANDS = [
     ("negative", -2147483648, 0),
     ("low", 0, 30),
@@ -33,32 +27,3 @@ def from_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str)
 def level_bands(spark: SparkSession) -> DataFrame:
     """The level-band lookup table."""
     return from_rows(spark, LEVEL_BANDS, LEVEL_BAND_SCHEMA)
-
-
-def sequence(spark: SparkSession, n: int = 100, prefix: str = "Number:") -> DataFrame:
-    """Rows ``0..n-1`` mapped to ``prefix || index``."""
-    return spark.range(n).select(F.col("id").alias("index"), F.concat(F.lit(prefix), F.col("id")).alias("value"))
-
-
-def rate_sequence(spark: SparkSession, n: int = 100, rows_per_second: int = 1, prefix: str = "Number:") -> DataFrame:
-    """The same sequence as a rate-limited stream; the caller stops the query."""
-    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-    return rate.where(F.col("value") < n).select(
-        F.col("value").alias("index"), F.concat(F.lit(prefix), F.col("value")).alias("value")
-    )
-
-
-def _uniform(index, seed: int, lo: int, hi: int):
-    """A repeatable pseudo-random integer in [lo, hi] from an arithmetic hash of the index."""
-    mixed = F.pmod(index * F.lit(2654435761) + F.lit(seed * 40503 + 12345), F.lit(4294967296))
-    return (F.lit(lo) + F.pmod(mixed, F.lit(hi - lo + 1))).cast("int")
-
-
-def generated_readings(spark: SparkSession, n: int = 1_000_000, seed: int = 7) -> DataFrame:
-    """A generated readings table: id 1-10, ts the sequence 1..n, vc 1-100."""
-    base = spark.range(1, n + 1)
-    return base.select(
-        _uniform(F.col("id"), seed, 1, 10).alias("id"),
-        F.col("id").alias("ts"),
-        _uniform(F.col("id"), seed + 1, 1, 100).alias("vc"),
-    )

@@ -13,7 +13,7 @@ from rivulet.session import build_session
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR must name the folder of the test tables")
     return root
 
 
