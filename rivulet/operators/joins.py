@@ -9,15 +9,11 @@ the right row sits in one bucket, and the exact bound is a filter after the join
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.prefix import Agg, running
 
-# Each data row is compared with every broadcast rule interval, so the broadcast
-# path is for small control tables only.
-MAX_BROADCAST_RULES = 1_000
-
 
 def floor_to(value: Column, size: int) -> Column:
     """``value`` rounded down to a multiple of ``size``, in 64-bit integers."""
@@ -154,29 +150,15 @@ def asof_threshold(
     rules: DataFrame,
     clock: str = "arrived",
     default: int = 0,
-    max_broadcast_rules: int = MAX_BROADCAST_RULES,
-    block_micros: int = 1_000_000,
+    block_micros: int = 60_000_000,
 ) -> DataFrame:
     """Add ``threshold``: the value of the rule in force at each row's ``clock`` (default 0).
 
-    When the control table is small (counted, at most ``max_broadcast_rules``
-    instants), each instant gets the instant it stops being in force, and the
-    intervals are broadcast to every task and matched with a range condition.
-    Otherwise rules and data are merged on the clock and a running ``last``
-    carries the latest rule forward; rules sort before data at an equal instant,
-    since a rule issued at the row's instant is in force.
+    Rules and data are merged on the clock and a running ``last`` carries the latest
+    rule forward, whatever the number of rules; rules sort before data at an equal
+    instant, since a rule issued at the row's instant is in force.
     """
     instants = rule_instants(rules)
-    if instants.count() <= max_broadcast_rules:
-        validity = instants.select(
-            F.col("issued").alias("_from"), F.lead("issued").over(Window.orderBy("issued")).alias("_to"), "threshold"
-        )
-        v = F.broadcast(validity)
-        cond = (data[clock] >= v["_from"]) & (v["_to"].isNull() | (data[clock] < v["_to"]))
-        joined = data.join(v, cond, "left")
-        return joined.select(
-            *[data[c] for c in data.columns], F.coalesce(v["threshold"], F.lit(default)).alias("threshold")
-        )
     rows = data.select(
         "*", (F.unix_micros(F.col(clock)) * 2 + 1).alias("_pos"), F.lit(None).cast("int").alias("_rule"),
         F.lit(True).alias("_is_data"),

@@ -53,13 +53,13 @@ def test_tokenizer_goldens(spark):
     assert got[0][2] == ["a", "", "b"]
 
 
-def test_asof_threshold_scan_path_equals_broadcast_path(spark, odd):
+def test_asof_threshold_is_the_same_for_any_block_and_tests_no_rule_pairs(spark, odd):
     from pyspark.sql import functions as F
 
     data = spark.read.parquet(f"{odd}/readings.parquet").where(F.col("vc").isNotNull()).select("seq", "vc", "arrived")
     rules = spark.read.parquet(f"{odd}/threshold_rules.parquet")
     small = J.asof_threshold(data, rules)
-    scan = J.asof_threshold(data, rules, max_broadcast_rules=0, block_micros=600_000_000)
+    scan = J.asof_threshold(data, rules, block_micros=600_000_000)
     assert small.exceptAll(scan).count() == 0 and scan.exceptAll(small).count() == 0
     assert "BroadcastNestedLoopJoin" not in scan._jdf.queryExecution().executedPlan().toString()
 
@@ -73,7 +73,5 @@ def test_asof_threshold_goldens(spark):
     rules = spark.createDataFrame([(1, 5, 2), (2, None, 3)], "rule_id long, threshold int, t long").withColumn(
         "issued", F.timestamp_seconds("t")
     )
-    for limit in (1000, 0):
-        out = J.asof_threshold(data.drop("t"), rules.drop("t"), max_broadcast_rules=limit)
-        got = sorted((r.seq, r.threshold) for r in out.collect())
-        assert got == [(1, 0), (2, 5), (3, 5)]
+    out = J.asof_threshold(data.drop("t"), rules.drop("t"))
+    assert sorted((r.seq, r.threshold) for r in out.collect()) == [(1, 0), (2, 5), (3, 5)]
