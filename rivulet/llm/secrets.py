@@ -64,13 +64,15 @@ def candidates(documents: DataFrame, path: str | None = "source") -> DataFrame:
     rows = documents.where(F.col("text").rlike(VALUE)).select(
         "doc_id", located.alias("path"), F.split("text", SPACE).alias("words")
     )
-    found = F.filter(
-        F.transform("words", lambda w, i: F.when(F.length(w) >= 16, F.when(w.rlike(VALUE), i))), lambda i: i.isNotNull()
-    )
-    rows = rows.select("doc_id", "path", "words", F.explode(found).alias("place"))
-    word = F.get("words", F.col("place"))
-    near = F.array_join(F.slice("words", F.greatest(F.col("place") - 1, F.lit(1)), F.least(F.col("place"), F.lit(2))), " ")
-    rows = rows.select("doc_id", "place", "path", word.alias("word"), near.alias("near"), F.get("words", F.col("place") + 1).alias("next"))
+
+    def finding(word: Column, i: Column) -> Column:
+        near = F.array_join(F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2))), " ")
+        parts = F.struct(i.alias("place"), word.alias("word"), near.alias("near"), F.get("words", i + 1).alias("next"))
+        return F.when(F.length(word) >= 16, F.when(word.rlike(VALUE), parts))
+
+    # Only the findings are exploded: a long text full of them is not copied for each.
+    found = F.filter(F.transform("words", finding), lambda x: x.isNotNull())
+    rows = rows.select("doc_id", "path", F.explode(found).alias("found")).select("doc_id", "path", "found.*")
     return _parts(rows, F.col("word"), F.col("near"), F.col("next"), "doc_id", "place")
 
 
