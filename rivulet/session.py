@@ -38,6 +38,17 @@ def build_session(
     return spark
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with scheme, on the file system where Spark itself would look for it.
+
+    Code that opens files without Spark then uses the same store on every executor.
+    """
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
+    scheme, _, rest = uri.partition(":")
+    return uri if rest.startswith("//") else f"{scheme}://{rest}"
+
+
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and staged tables.
 

@@ -10,6 +10,7 @@ on streams.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 import pyarrow as pa
@@ -19,14 +20,19 @@ from pyspark.sql import DataFrame, Row
 from rivulet.operators.partitioning import spread
 
 
-def run_writer(df: DataFrame, writer_factory, epoch_id: int = 0) -> None:
+def run_writer(df: DataFrame, writer_factory, epoch_id: int | None = None) -> None:
     """Hand every partition of ``df`` to a fresh writer from ``writer_factory``.
 
+    All attempts of a task see one ``epoch_id``. It defaults to the time of the call,
+    so that each call has its own.
+
     Rows reach Python as Arrow batches (``mapInArrow``) and are handed to the
     writer one by one as ``Row`` objects of plain Python values; ``close`` runs
     even when a hook fails.
     """
 
+    epoch_id = time.time_ns() if epoch_id is None else epoch_id
+
     def each_partition(batches):
         writer = writer_factory()
         pid = TaskContext.get().partitionId()
@@ -49,13 +55,16 @@ def run_writer(df: DataFrame, writer_factory, epoch_id: int = 0) -> None:
 class JsonLinesWriter:
     """Writes each partition's rows as JSON lines into its own file under a folder.
 
-    The folder may be any filesystem URI that Arrow understands (local, HDFS,
-    object stores). The file is written under a temporary name and renamed on a
-    clean close, so a partial file from a failed task is never visible under a
-    final name.
+    The folder is a URI with a scheme that Arrow understands (local, HDFS, object
+    stores); ``session.qualified`` gives the one that Spark means by a path. A file
+    is written under a temporary name and renamed on a clean close, so a failed task
+    leaves no partial file. Its final name is made of epoch and partition: a task
+    that runs again finds its rows in place and adds none.
     """
 
     def __init__(self, folder: str):
+        if "://" not in folder:
+            raise ValueError(f"the folder needs a scheme, such as file:// or hdfs://: {folder}")
         self.folder = folder
         self.fs = None
         self.stream = None
@@ -65,14 +74,19 @@ class JsonLinesWriter:
     def open(self, partition_id: int, epoch_id: int) -> bool:
         from pyarrow import fs
 
-        self.fs, root = fs.FileSystem.from_uri(self.folder if "://" in self.folder else f"file://{self.folder}")
+        self.fs, root = fs.FileSystem.from_uri(self.folder)
         self.fs.create_dir(root, recursive=True)
-        name = f"part-{epoch_id:05d}-{partition_id:05d}-{uuid.uuid4().hex[:8]}.jsonl"
+        name = f"part-{epoch_id:05d}-{partition_id:05d}.jsonl"
         self.final = f"{root}/{name}"
-        self.tmp = f"{root}/.{name}.inprogress"
+        if self._written():
+            return False
+        self.tmp = f"{root}/.{name}.{uuid.uuid4().hex[:8]}.inprogress"
         self.stream = self.fs.open_output_stream(self.tmp)
         return True
 
+    def _written(self) -> bool:
+        return self.fs.get_file_info(self.final).is_file
+
     def process(self, row) -> None:
         self.stream.write((json.dumps(row.asDict(), default=str) + "\n").encode("utf-8"))
 
@@ -80,7 +94,8 @@ class JsonLinesWriter:
         if self.stream is None:
             return
         self.stream.close()
-        if error is None:
+        self.stream = None
+        if error is None and not self._written():
             self.fs.move(self.tmp, self.final)
         else:
             self.fs.delete_file(self.tmp)

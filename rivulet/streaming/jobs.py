@@ -9,15 +9,22 @@ to one folder per batch id, overwritten if the batch replays.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.text import space_tokens
+from rivulet.operators.running import running_total
 from rivulet.operators.transforms import parse_readings
+from rivulet.session import qualified
+
+#: An order value below that of any row.
+BEFORE_ALL = -(1 << 62)
 
 
 def folder_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -70,14 +77,28 @@ def start_token_counts(
 def save_point(checkpoint: str, name: str) -> str:
     """Copy a stopped query's checkpoint to the named save point ``<checkpoint>.savepoint-<name>``.
 
-    A query restarted on the copy resumes from the moment of the copy.
+    A query restarted on the copy resumes from the moment of the copy. The files are
+    listed here and copied by Spark tasks.
     """
-    from pyarrow import fs
-
-    src_fs, src = fs.FileSystem.from_uri(checkpoint if "://" in checkpoint else f"file://{checkpoint}")
-    dest = f"{src}.savepoint-{name}"
-    fs.copy_files(src, dest, source_filesystem=src_fs, destination_filesystem=src_fs)
-    return checkpoint.replace(src, dest) if "://" in checkpoint else dest
+    spark = SparkSession.active()
+    source = qualified(spark, checkpoint.rstrip("/"))
+    store, root = fs.FileSystem.from_uri(source)
+    found = store.get_file_info(fs.FileSelector(root, recursive=True))
+    files = [(f.path[len(root) :],) for f in found if f.is_file]
+    target = f"{source}.savepoint-{name}"
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        there, old = fs.FileSystem.from_uri(source)
+        _, new = fs.FileSystem.from_uri(target)
+        for batch in batches:
+            for file in batch["file"].to_pylist():
+                there.create_dir((new + file).rpartition("/")[0], recursive=True)
+                fs.copy_files(old + file, new + file, source_filesystem=there, destination_filesystem=there)
+            yield batch
+
+    names = spark.createDataFrame(files, "file string")
+    names.mapInArrow(copy, "file string").write.format("noop").mode("overwrite").save()
+    return target
 
 
 def relay_records(records: DataFrame) -> DataFrame:
@@ -197,6 +218,28 @@ def start_per_row_watermark(
     return writer.start()
 
 
+def running_total_writer(output: str, totals: str, key: str = "id", order: str = "seq", value: str = "vc"):
+    """A ``foreachBatch`` function for running totals that split a hot key over many tasks.
+
+    The totals up to a batch are kept in ``totals/v=<batch id>``. The next batch takes
+    them as each key's first row and runs the blocked scan of the table form, whose
+    rows go to ``output/batch=<id>``. A replayed batch overwrites its own files. Rows
+    equal the table form if a key's ``order`` rises from batch to batch. A new query
+    needs new folders, since its batches count from zero.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(order, key, F.col(value).cast("long").alias(value)).dropna(subset=[key, value])
+        if batch_id > 0:
+            earlier = batch.sparkSession.read.schema(rows.select(key, value).schema).parquet(f"{totals}/v={batch_id - 1:012d}")
+            rows = rows.unionByName(earlier.withColumn(order, F.lit(BEFORE_ALL)))
+        done = running_total(rows, key, order, value).where(F.col(order) > BEFORE_ALL)
+        done.write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
+        rows.groupBy(key).agg(F.sum(value).alias(value)).write.mode("overwrite").parquet(f"{totals}/v={batch_id:012d}")
+
+    return write
+
+
 def top_values_writer(output: str, n: int = 2, value: str = "vc"):
     """A ``foreachBatch`` function keeping the ``n`` largest positive values seen so far.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,7 +124,20 @@ def test_message_records_carry_exported_json(spark, odd):
     assert back.exceptAll(msgs).count() == 0 and recs.where(F.col("key").isNotNull()).count() == 0
 
 
-def test_map_with_setup_runs_teardown_on_failure(spark):
+def test_a_writer_task_that_runs_twice_leaves_its_rows_once(spark, scratch_dir):
+    from rivulet.session import qualified
+    from rivulet.sinks.custom import JsonLinesWriter, run_writer
+
+    out = qualified(spark, f"file:{scratch_dir}/out")
+    rows = spark.range(0, 20, 1, 20)
+    for _ in range(2):
+        run_writer(rows, lambda: JsonLinesWriter(out), epoch_id=3)
+    assert sorted(r.id for r in spark.read.json(out).collect()) == list(range(20))
+    run_writer(rows, lambda: JsonLinesWriter(out))
+    assert spark.read.json(out).count() == 40
+
+
+def test_map_with_setup_runs_teardown_on_failure(spark, scratch_dir):
     from pyspark.sql.utils import PythonException
 
     from rivulet.operators.transforms import map_with_setup
@@ -131,9 +145,11 @@ def test_map_with_setup_runs_teardown_on_failure(spark):
     def boom(batch, resource, task):
         raise ValueError("made-up failure for the test")
 
+    mark = f"{scratch_dir}/torn-down"
     df = spark.range(10).withColumnRenamed("id", "seq")
     with pytest.raises(PythonException):
-        map_with_setup(df, boom, "seq long", setup=lambda t: t, teardown=lambda r: None).collect()
+        map_with_setup(df, boom, "seq long", setup=lambda t: t, teardown=lambda r: open(mark, "w").close()).collect()
+    assert os.path.exists(mark)
 
 
 def test_jobs_format_times_in_utc_whatever_the_session_zone(spark, odd):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import transforms
 from rivulet.plans import text_jobs
+from rivulet.session import qualified
 from rivulet.sinks import database as D
 from rivulet.streaming import jobs
 from rivulet.streaming.processors import ROCKSDB_PROVIDER, running_total_stream
@@ -66,6 +67,20 @@ def test_sql_on_a_streaming_view_is_append_only(spark, scratch_dir):
     assert sorted(r.seq for r in spark.table("sql_stream").collect()) == [2, 3]
 
 
+def test_running_totals_carry_over_batches_and_replays(spark, scratch_dir):
+    batches = [
+        [(1, "s1", 1, 5), (2, "s2", 1, 3), (3, "s1", 2, None)],
+        [(4, "s1", 3, 7), (5, None, 3, 1)],
+        [(6, "s2", 4, -2), (7, "s1", 5, 2000000000), (8, "s1", 6, 2000000000)],
+    ]
+    out = f"{scratch_dir}/out"
+    write = jobs.running_total_writer(out, f"{scratch_dir}/totals")
+    for at in (0, 1, 1, 2, 2):
+        write(spark.createDataFrame(batches[at], READING), at)
+    got = sorted((r.seq, r.id, r.vc_total) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "s1", 5), (2, "s2", 3), (4, "s1", 12), (6, "s2", 1), (7, "s1", 2000000012), (8, "s1", 4000000012)]
+
+
 def test_resumable_counts_restart_from_save_point(spark, scratch_dir):
     # Made-up lines for the test, with double, leading and trailing spaces.
     first = [(1, "a b  a"), (2, " b")]
@@ -337,7 +352,7 @@ def test_top_values_stream_merges_batches(spark, scratch_dir):
 def test_user_writer_on_a_stream(spark, scratch_dir):
     from rivulet.sinks.custom import JsonLinesWriter
 
-    src, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    src, out, ckpt = f"{scratch_dir}/src", qualified(spark, f"{scratch_dir}/out"), f"{scratch_dir}/ckpt"
     _write_batches(spark, [[(1, "s1", 1, 1), (2, None, 2, None)], [(3, "s2", 3, 3)]], src)
     stream = spark.readStream.schema(READING).option("maxFilesPerTrigger", 1).parquet(src)
     _run(stream.writeStream.foreach(JsonLinesWriter(out)).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
