@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.llm.storage import written
 from rivulet.tables import load
 
 TABLES = 4
@@ -97,12 +98,24 @@ def nearest(
     Both tables have ``id`` and ``vector`` of one length. Returns query_id, rank,
     vec_id and score; equal scores go to the smaller id. A bucket of more than
     ``block`` rows or queries is compared block by block, in as many tasks as it
-    needs. Vectors that are null, zero or not finite take no part. The hash sees
-    directions only, so recall is lower where vector lengths differ much.
+    needs. Queries that met fewer than ``k`` rows are asked again at every axis, which
+    meets all rows. Vectors that are null, zero or not finite take no part. The hash
+    sees directions only, so recall is lower where vector lengths differ much.
     """
     rows = rows.select(F.col("id").cast("long"), F.col("vector").cast("array<float>")).where(usable(F.col("vector")))
     queries = queries.select(F.col("id").cast("long"), F.col("vector").cast("array<float>"))
     queries = queries.where(usable(F.col("vector")))
+    found = written(_search(rows, queries, k, tables, probed, block), "neighbours")
+    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = queries.join(served, "id", "left_anti")
+    if short.isEmpty():
+        return found
+    rest = _search(rows, short, k, 1, 1.0, block)
+    return found.join(served.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(rest)
+
+
+def _search(rows: DataFrame, queries: DataFrame, k: int, tables: int, probed: float, block: int) -> DataFrame:
+    """The best ``k`` of the rows that share a bucket with each query."""
     index, row_blocks = _blocked(hashed(rows, tables, None), block, "row_block")
     probes, query_blocks = _blocked(hashed(queries, tables, probed), block, "query_block")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

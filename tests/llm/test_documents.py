@@ -188,6 +188,14 @@ def test_neighbours_reach_their_recall_and_order(spark):
     assert [v for v, _ in got[0]] == list(range(50, 60))
 
 
+def test_few_vectors_are_all_found(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(4).normal(size=(15, 32)))]
+    table = spark.createDataFrame(rows, "id bigint, vector array<float>")
+    found = neighbours.nearest(table, table.where("id < 3")).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in found} == {(q, v) for q in range(3) for v in range(15) if v != q}
+    assert neighbours.nearest(table, table.where("id < 0")).isEmpty()
+
+
 def test_secrets_are_told_from_digests_and_long_words(spark, docs):
     """The credentials in this test are made up."""
     texts = [
