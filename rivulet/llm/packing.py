@@ -11,12 +11,11 @@ quota or a sequence ends.
 from __future__ import annotations
 
 import os
-import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,18 +27,16 @@ WINDOW_SEQUENCES = 64
 END_OF_DOCUMENT = 2
 CACHED_WORDS = 1_000_000
 
-#: Python splits at these, tokenizers do not.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
-_ODD_SPLIT = re.compile("[ \t\n\r\x0b\x0c]+")
-_MARKS = ".,;:!?"
+#: A mark after a letter or digit begins a token, so what stands before it is a word of its own.
+_MARK = r"([\pL\pN])([.,;:!?])"
 
 
 class WordTokens(dict):
     """Token ids of each white-space separated word, as little-endian 32-bit bytes.
 
-    For tokenizers whose tokens never cross white space, a text's ids are those of its
-    words in a row. Words seen before cost a lookup; the table is emptied when it
-    holds ``CACHED_WORDS`` words.
+    For tokenizers whose tokens cross neither white space nor the start of a punctuation
+    mark, a text's ids are those of its words in a row. Words seen before cost a lookup;
+    the table is emptied when it holds more than ``CACHED_WORDS`` words.
     """
 
     def __init__(self, path: str):
@@ -55,7 +52,7 @@ class WordTokens(dict):
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Add new words. Those of letters alone are encoded in one go and parted where a word ends."""
         letters = [w for w in words if w.isalpha()]
         for at in range(0, len(letters), 1000):
@@ -67,23 +64,26 @@ class WordTokens(dict):
         rest = [w for w in words if w not in self]
         self.update(zip(rest, self._ids(rest)))
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def _of(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, new ones learned together."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        split = [_ODD_SPLIT.split(t) if _ODD_SPACE.search(t) else t.split() for t in (x or "" for x in texts)]
-        marked, new = [], set()
-        for word in set().union(*split) - self.keys():
-            bare = word.rstrip(_MARKS)
-            if len(bare) < len(word) and bare.isalpha():  # its letters and its marks are tokens of their own
-                marked.append((word, bare, word[len(bare) :]))
-                new.update(marked[-1][1:])
-            else:
-                new.add(word)
-        self._learn(new - self.keys())
-        self.update((word, self[bare] + self[marks]) for word, bare, marks in marked)
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for words in split:
-            yield b"".join(map(self.__getitem__, words)) + end
+        self._learn([w for w in words if w not in self])
+        return list(map(self.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text and the end id. Null texts are empty."""
+        parted = pc.replace_substring_regex(texts.cast(pa.large_string()).fill_null(""), _MARK, r"\1 \2")
+        split = pc.ascii_split_whitespace(parted)
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._of(distinct), pa.large_binary()).take(words.indices)
+        word_ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1) // 4
+        ends = word_ends[split.offsets.to_numpy()]
+        tokens = np.frombuffer(ids.buffers()[2] or b"", "<u4", word_ends[-1])
+        tokens = np.insert(tokens, ends[1:], END_OF_DOCUMENT)
+        offsets = ((ends + np.arange(len(ends))) * 4).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(tokens)])
 
 
 _words: dict[str, WordTokens] = {}
@@ -104,19 +104,16 @@ def tokenized(documents: DataFrame, tokenizer: str, key: str = "doc_id") -> Data
         words = _words[tokenizer]
         served: dict[str | None, int] = {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                rows = batch.slice(at, 1024)
-                ids = list(words.encode(rows["text"].to_pylist()))
+            for at in range(0, batch.num_rows, 2048):
+                rows = batch.slice(at, 2048)
+                ids = words.encode(rows["text"])
+                tokens = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
                 starts = []
-                for source, x in zip(rows["source"].to_pylist(), ids):
+                for source, n in zip(rows["source"].to_pylist(), tokens.to_pylist()):
                     starts.append(served.get(source, 0))
-                    served[source] = starts[-1] + len(x) // 4
+                    served[source] = starts[-1] + n
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        rows["row"], rows["part"], rows[key], rows["source"],
-                        pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                        pa.array(ids, pa.binary()),
-                    ],
+                    [rows["row"], rows["part"], rows[key], rows["source"], pa.array(starts, pa.int64()), tokens, ids],
                     names=["row", "part", key, "source", "start", "tokens", "ids"],
                 )
 

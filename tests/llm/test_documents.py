@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -123,6 +124,17 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_words_in_a_row_have_the_ids_of_the_whole_text():
+    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pick = np.random.default_rng(4)
+    letters = np.array(list("aB1\u00e9\u0301 .,;:!?'\"-s\n\t\x1c<|>\u6f22"))
+    texts = [None, "", "  ", "3.14, don't.", "<|endoftext|>."]  # made up for the test, as are the random ones
+    texts += ["".join(pick.choice(letters, pick.integers(1, 40))) for _ in range(2000)]
+    for text, ids in zip(texts, words.encode(pa.array(texts)).to_pylist(), strict=True):
+        expected = words.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == [*expected, packing.END_OF_DOCUMENT]
+
+
 def test_masks_cover_every_choice_of_bits():
     masks = simhash.covering_masks(3)
     assert all(any(not m >> a & 1 | m >> b & 1 | m >> c & 1 for m in masks) for a, b, c in itertools.combinations(range(64), 3))
