@@ -34,6 +34,8 @@ SEGMENT = 16
 STEPS = 400
 CACHED_WORDS = 500_000
 TOGETHER = 1024
+#: Words times texts that are tagged together at most, a single text apart.
+CELLS = 1 << 21
 THRESHOLD = 0.7
 FOLDS, HELD_OUT_FOLD = 3, 1
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
@@ -191,13 +193,15 @@ class _Emissions(dict):
 def _tagged(texts: list[list[str]], emission: _Emissions) -> list[np.ndarray]:
     """The toxic probability of every word of every text.
 
-    Texts of like length go together; their words are never more than four times as many.
+    Texts of like length go together, as many as ``CELLS`` allows; the longest has never
+    more than four times the words of the shortest, but for short texts.
     """
     out: list[np.ndarray] = [np.zeros(0)] * len(texts)
     order = sorted((i for i in range(len(texts)) if texts[i]), key=lambda i: -len(texts[i]))
     while order:
         longest = len(texts[order[0]])
-        group = [i for i in order[:TOGETHER] if 4 * len(texts[i]) >= longest or longest < 64]
+        most = min(TOGETHER, max(1, CELLS // longest))
+        group = [i for i in order[:most] if 4 * len(texts[i]) >= longest or longest < 64]
         order = order[len(group) :]
         lengths = np.array([len(texts[i]) for i in group])
         emissions = np.zeros((len(group), longest))
