@@ -1,7 +1,7 @@
 """Licence scans by canonical digest.
 
 A text is reduced to what a licence means by: case, punctuation, white space, copyright
-lines and spelling variants go, and the rest is hashed. Equal digests are equal licences,
+notices and spelling variants go, and the rest is hashed. Equal digests are equal licences,
 so a scan is one hash join of texts with known licences.
 """
 
@@ -20,6 +20,23 @@ EQUIVALENT_SPELLINGS = {
     "version 3 0": "version 3", "https": "http",
 }
 
+#: How a copyright notice begins, in lower case: the word or sign with a year or a place for one.
+DATED = r"(?:copyright\s*(?:\(c\)|©|[\[<{]?(?:\d{4}|yyyy|year))|©|\(c\)\s*[\[<{]?(?:\d{4}|yyyy))"
+#: The same without a year: the word before a holder's name, not before a word of the licence itself.
+UNDATED = r"\bcopyright(?!ed|able|\W+(?:notice|holder|owner|law|licen[sc]e|interest|statement|and|or|in|on|by|to|is|the)\b)"
+#: What follows the notices in a licence, however its lines are wrapped.
+OPENING = (
+    r"(?:permission\s+(?:is|to)\b|redistribution\s+and\s+use|everyone\s+is\s+permitted|(?:licen[sc]ed|released)\s+under"
+    r"|this\s+(?:program|library)\s+(?:is|comes)\b|gnomovision\s+comes|this\s+software\s+is\s+provided\s+\W*as\b|all\s+rights\s+reserved)"
+)
+NOTICE = rf"(?:{DATED}|{UNDATED})[\s\S]{{0,400}}?(?={OPENING})|{DATED}[^\n]*"
+
+#: Titles that stand above a licence's text or are left out.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT", "Expat License", "License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC", "License"],
+}
+
 #: Names of licences and texts that grant them.
 KNOWN_LICENCES = [
     ("MIT", "Released under the MIT License."),
@@ -47,11 +64,12 @@ NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE US
 
 
 def canonical(text: Column) -> Column:
-    """The text without copyright lines, case, punctuation and spelling variants."""
-    kept = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*$", " ")
+    """The text without copyright notices, case, punctuation and spelling variants."""
+    kept = F.regexp_replace(F.lower(text), NOTICE, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {spelling} "))
+    words = F.replace(words, F.lit(" all rights reserved "), F.lit(" "))
     return F.trim(F.replace(words, F.lit("  "), F.lit(" ")))
 
 
@@ -62,8 +80,10 @@ def digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text) of the licences that the library knows."""
-    return spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")
+    """(licence, text) of the licences that the library knows, entire texts also below their titles."""
+    entire = [(name, text) for name, text in KNOWN_LICENCES if "\n" in text]
+    titled = [(name, f"{title}\n{text}") for name, text in entire for title in TITLES[name]]
+    return spark.createDataFrame(KNOWN_LICENCES + titled, "licence string, text string")
 
 
 def scan(documents: DataFrame, licences: DataFrame) -> DataFrame:

@@ -231,6 +231,41 @@ def test_licences_match_whatever_their_spelling(spark, empty):
     assert licences.scan(empty, licences.known_licences(spark)).count() == 0
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+
+
+def test_a_licence_is_known_however_its_lines_are_wrapped(spark):
+    untitled = MIT.removeprefix("MIT License\n\n")
+    texts = [
+        MIT, " ".join(MIT.split()), untitled, untitled.replace("(c) 2020 Someone", "Someone <https://example.com/>"),
+        MIT.replace(" and this permission notice", ""),
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: r["licence"] for r in licences.scan(rows, licences.known_licences(spark)).collect()}
+    assert found == {0: "MIT", 1: "MIT", 2: "MIT", 3: "MIT", 4: None}
+
+
 def accuracy(rows, labels, name):
     truth = {r["doc_id"]: r[name] for r in labels.collect() if r[name] is not None}
     held = [(r["predicted"], truth[r["doc_id"]]) for r in rows if r["held_out"] and r["doc_id"] in truth]
