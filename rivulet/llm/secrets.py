@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rivulet.tables import load
 
-VALUE = r"([A-Za-z0-9+/_-]{16,}={0,2})"
+VALUE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 SPACE = r"[\x20\x09-\x0D]+"
 SECRET_NAMES = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer)"
 HARMLESS_NAMES = r"(?i)(commit|sha-?\d|md5|digest|checksum|uuid|etag|revision|card|order|isbn|example|sample|dummy)"
@@ -58,7 +58,8 @@ def dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> Column:
 def candidates(documents: DataFrame, path: str | None = "source") -> DataFrame:
     """(doc_id, place, value, before, after, path): each long key-like run with its neighbours.
 
-    ``place`` is the number of the white-space separated word that holds it.
+    ``place`` is the number of the white-space separated word that holds it. A word may
+    hold several runs; ``before`` and ``after`` then reach to the next run of the word.
     """
     located = F.col(path).cast("string") if path else F.lit(None).cast("string")
     rows = documents.where(F.col("text").rlike(VALUE)).select(
@@ -73,18 +74,18 @@ def candidates(documents: DataFrame, path: str | None = "source") -> DataFrame:
     # Only the findings are exploded: a long text full of them is not copied for each.
     found = F.filter(F.transform("words", finding), lambda x: x.isNotNull())
     rows = rows.select("doc_id", "path", F.explode(found).alias("found")).select("doc_id", "path", "found.*")
-    return _parts(rows, F.col("word"), F.col("near"), F.col("next"), "doc_id", "place")
-
-
-def _parts(rows: DataFrame, word: Column, near: Column, following: Column, *keep: str) -> DataFrame:
-    value = F.regexp_extract(word, VALUE, 1)
-    return rows.select(
-        *keep,
-        value.alias("value"),
-        F.concat_ws(" ", near, F.call_function("substring_index", word, value, F.lit(1))).alias("before"),
-        F.concat_ws(" ", F.call_function("substring_index", word, value, F.lit(-1)), following).alias("after"),
-        "path",
-    )
+    return _runs(rows)
+
+
+def _runs(rows: DataFrame) -> DataFrame:
+    """One row for each key-like run of ``word``, with the text between it and its neighbours."""
+    rows = rows.withColumns({"value": F.regexp_extract_all("word", F.lit(VALUE), F.lit(0)), "gaps": F.split("word", VALUE)})
+    between = F.slice("gaps", F.lit(2), F.size("value") - 1)
+    before = F.concat(F.array(F.concat_ws(" ", "near", F.get("gaps", F.lit(0)))), between)
+    after = F.concat(between, F.array(F.concat_ws(" ", F.element_at("gaps", -1), "next")))
+    runs = F.arrays_zip("value", before.alias("before"), after.alias("after"))
+    rows = rows.select("doc_id", "place", "path", F.explode(runs).alias("run"))
+    return rows.select("doc_id", "place", "run.value", "run.before", "run.after", "path")
 
 
 def with_features(findings: DataFrame, common_words: Column) -> DataFrame:

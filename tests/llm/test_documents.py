@@ -222,6 +222,19 @@ def test_secrets_are_told_from_digests_and_long_words(spark, docs):
     assert clean[2] == texts[2] and clean[3] == texts[3] and clean[4] is None and len(clean) == 6
 
 
+def test_every_secret_of_a_word_is_found_and_redacted(spark, docs):
+    """The credentials in this test are made up."""
+    first, second = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432", "Zk3vQ9xT7mB2nL5wR8yH4cJ6dF1gS0pA9uE3iK7o"
+    parts = ["eyJhbGciOiJIUzI1NiIsInR5cCI6IkpXVCJ9", "eyJzdWIiOiIxMjM0NTY3ODkwIiwibmFtZSI6IkEifQ", "dBjftJeZ4CVPmB92K27uhbUJU1p1r9wW1gFWFOEjXk2"]
+    texts = [f'{{"token":"{first}","secret":"{second}"}}', f"token={first},secret={second}", "bearer " + ".".join(parts)]
+    rows = spark.createDataFrame([(i, t, None, "web", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    runs = secrets.candidates(rows.where("doc_id = 0")).collect()
+    assert [(r["value"], r["before"], r["after"]) for r in runs] == [(first, ' {"token":"', '","secret":"'), (second, '","secret":"', '"}')]
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact(rows, secrets.scan(rows.union(docs))).collect()}
+    assert clean[0] == '{"token":"[secret]","secret":"[secret]"}' and clean[1] == "token=[secret],secret=[secret]"
+    assert not any(part in clean[2] for part in parts)
+
+
 def test_licences_match_whatever_their_spelling(spark, empty):
     text = licences.KNOWN_LICENCES[2][1]
     texts = ["Copyright (c) 2020 Someone\n\n" + text.upper().replace(",", " ,"), text + " and more", "Hello.\nreleased under the M.I.T. licence\nReleased under the MIT Licence", None, ""]
