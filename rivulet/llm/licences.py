@@ -7,6 +7,9 @@ so a scan is one hash join of texts with known licences.
 
 from __future__ import annotations
 
+import json
+import pkgutil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,35 +30,25 @@ UNDATED = r"\bcopyright(?!ed|able|\W+(?:notice|holder|owner|law|licen[sc]e|inter
 #: What follows the notices in a licence, however its lines are wrapped.
 OPENING = (
     r"(?:permission\s+(?:is|to)\b|redistribution\s+and\s+use|everyone\s+is\s+permitted|(?:licen[sc]ed|released)\s+under"
-    r"|this\s+(?:program|library)\s+(?:is|comes)\b|gnomovision\s+comes|this\s+software\s+is\s+provided\s+\W*as\b|all\s+rights\s+reserved)"
+    r"|this\s+(?:program|library)\s+(?:is|comes)\b|gnomovision\s+comes|this\s+software\s+is\s+provided\s+\W*as\b|all\s+rights\s+reserved"
+    r"|gnu\s+(?:\w+\s+){1,2}(?:public|documentation)\s+licen[sc]e|boost\s+software\s+licen[sc]e|apache\s+licen[sc]e|mozilla\s+public\s+licen[sc]e)"
 )
 NOTICE = rf"(?:{DATED}|{UNDATED})[\s\S]{{0,400}}?(?={OPENING})|{DATED}[^\n]*"
 
-#: Titles that stand above a licence's text or are left out.
-TITLES = {
-    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT", "Expat License", "License"],
-    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC", "License"],
+#: Where licences name their holder amid the text, and one name for all.
+HOLDERS = {
+    " neither the names? .{1,200}? may be used to endorse ": " neither the names of the owners may be used to endorse ",
+    " provided by .{1,200}? as is and any express ": " provided by the owners as is and any express ",
+    " in no event shall .{1,200}? be liable for any ": " in no event shall the owners be liable for any ",
 }
 
-#: Names of licences and texts that grant them.
-KNOWN_LICENCES = [
+#: What ends the terms of licences that go on with advice on their use, which copies may leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+#: Names of licences and single lines that grant them.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including without
-limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
-and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
-copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
-PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
-MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
-DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
-NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -69,7 +62,9 @@ def canonical(text: Column) -> Column:
     words = F.concat(F.lit(" "), F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {spelling} "))
-    words = F.replace(words, F.lit(" all rights reserved "), F.lit(" "))
+    words = F.replace(words, F.lit(" all rights reserved"), F.lit(""))
+    for named, name in HOLDERS.items():
+        words = F.regexp_replace(words, named, name)
     return F.trim(F.replace(words, F.lit("  "), F.lit(" ")))
 
 
@@ -79,11 +74,20 @@ def digest(text: Column) -> Column:
     return F.when(left != "", F.sha2(left.cast("binary"), 256))
 
 
+def entire_licences() -> list[tuple[str, str]]:
+    """(licence, text) of each form in which the library knows entire licences: with a title or advice on use, or without."""
+    found = []
+    for line in pkgutil.get_data(__package__, "licences.jsonl").decode().splitlines():
+        known = json.loads(line)
+        terms, end, _ = known["text"].partition(END_OF_TERMS)
+        for text in dict.fromkeys([known["text"], terms + end, terms]):
+            found += [(known["licence"], f"{title}\n{text}") for title in ["", *known["titles"]]]
+    return found
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text) of the licences that the library knows, entire texts also below their titles."""
-    entire = [(name, text) for name, text in KNOWN_LICENCES if "\n" in text]
-    titled = [(name, f"{title}\n{text}") for name, text in entire for title in TITLES[name]]
-    return spark.createDataFrame(KNOWN_LICENCES + titled, "licence string, text string")
+    """(licence, text) of the licences that the library knows: entire texts and one-line notices."""
+    return spark.createDataFrame(entire_licences() + NOTICES, "licence string, text string")
 
 
 def scan(documents: DataFrame, licences: DataFrame) -> DataFrame:

@@ -236,7 +236,7 @@ def test_every_secret_of_a_word_is_found_and_redacted(spark, docs):
 
 
 def test_licences_match_whatever_their_spelling(spark, empty):
-    text = licences.KNOWN_LICENCES[2][1]
+    text = MIT.partition("Someone\n\n")[2].strip()
     texts = ["Copyright (c) 2020 Someone\n\n" + text.upper().replace(",", " ,"), text + " and more", "Hello.\nreleased under the M.I.T. licence\nReleased under the MIT Licence", None, ""]
     rows = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
     found = {r["doc_id"]: (r["licence"], r["notices"]) for r in licences.scan(rows, licences.known_licences(spark)).collect()}
@@ -279,6 +279,17 @@ def test_a_licence_is_known_however_its_lines_are_wrapped(spark):
     assert found == {0: "MIT", 1: "MIT", 2: "MIT", 3: "MIT", 4: None}
 
 
+def test_entire_texts_of_common_licences_are_known(spark):
+    texts = {
+        name: f"Copyright 2021 Someone\n\n{' '.join(text.split())}".replace("the University", "Some Company").replace("THE REGENTS", "THE AUTHOR")
+        for name, text in licences.entire_licences()
+    }
+    assert texts.keys() >= {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = licences.scan(rows, licences.known_licences(spark)).collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == {name: name for name in texts}
+
+
 def accuracy(rows, labels, name):
     truth = {r["doc_id"]: r[name] for r in labels.collect() if r[name] is not None}
     held = [(r["predicted"], truth[r["doc_id"]]) for r in rows if r["held_out"] and r["doc_id"] in truth]
