@@ -103,13 +103,18 @@ def as_text(signatures: Column) -> Column:
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the row with the next smaller key; the last row gets the first's.
 
+    Rows without a key get the first's too, or their own where no row has a key.
+
     Rows meet in blocks of consecutive keys, about ``BLOCK_DOCUMENTS`` each where keys
     are dense, and only a block's first row is looked up by the block before it.
     """
-    low, high, n = rows.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * BLOCK_DOCUMENTS // max(n, 1))
+    low, high, n, total = rows.agg(F.min(key), F.max(key), F.count(key), F.count(F.lit(1))).first()
+    if not n:
+        return rows.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
+    width = max(1, (high - low + 1) * BLOCK_DOCUMENTS // n)
     payload = F.struct(*[F.col(c) for c in columns])
-    blocked = rows.withColumn("_block", F.floor((F.col(key) - F.lit(low or 0)) / width)).withColumn("_row", payload)
+    blocked = rows.where(F.col(key).isNotNull()).withColumn("_row", payload)
+    blocked = blocked.withColumn("_block", F.floor((F.col(key) - F.lit(low)) / width))
     heads = blocked.groupBy("_block").agg(F.max_by("_row", key).alias("_head"))
     down = Window.orderBy(F.desc("_block"))
     first = F.max("_block").over(Window.partitionBy())
@@ -118,7 +123,11 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     in_block = Window.partitionBy("_block").orderBy(F.desc(key))
     found = blocked.withColumn("_next", F.lead("_row").over(in_block)).join(follow, "_block")
     following = F.coalesce("_next", "_head")
-    return found.select(*rows.columns, *[following[c].alias(f"next_{c}") for c in columns])
+    found = found.select(*rows.columns, *[following[c].alias(f"next_{c}") for c in columns])
+    if n == total:
+        return found
+    first = rows.where(F.col(key) == high).limit(1).select(*[F.col(c).alias(f"next_{c}") for c in columns])
+    return found.unionByName(rows.where(F.col(key).isNull()).crossJoin(F.broadcast(first)))
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
@@ -126,7 +135,8 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
     The second half comes from the start of the document with the next smaller id. The
     likeness of the two fingerprints, and that of the next document's, show how far
-    signatures follow an edit. Null texts are empty; an empty table gives no rows.
+    signatures follow an edit. A document without an id takes its second half from the one
+    with the largest id. Null texts are empty; an empty table gives no rows.
     """
     rows = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     bits = lexicon(rows)

@@ -177,6 +177,18 @@ def test_fingerprints_follow_the_text(docs, empty):
     assert imatch.fingerprint_documents(empty).count() == 0
 
 
+def test_documents_without_an_id_are_fingerprinted_too(spark):
+    rows = spark.createDataFrame([(None, "one two"), (None, None), (3, "abcdef"), (1, "uvwxyz")], "doc_id bigint, text string")
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    found = sorted((r["doc_id"] or 0, r["n_chars"], r["edited_sha256"]) for r in imatch.fingerprint_documents(rows).collect())
+    assert found == [(0, 0, digest("")), (0, 7, digest("one abc")), (1, 6, digest("uvwabc")), (3, 6, digest("abcuvw"))]
+    alone = imatch.fingerprint_documents(rows.where("doc_id is null")).collect()
+    assert {r["edited_sha256"] for r in alone} == {digest(""), digest("one one")}
+
+
 def test_neighbours_reach_their_recall_and_order(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 16)).astype(np.float32)
