@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,21 +101,28 @@ def as_text(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda s: F.coalesce(F.lower(F.hex(s)), F.lit("-"))), ":")
 
 
+def blocks(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """Add ``_block``, the number of the row's block of consecutive keys, to ``n`` rows that all have a key."""
+    parts = -(-n // BLOCK_DOCUMENTS)
+    cuts = rows.approxQuantile(key, [i / parts for i in range(1, parts)], 1 / (4 * parts)) if parts > 1 else []
+    splits = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
+    return Bucketizer(splits=splits, inputCol=key, outputCol="_block").transform(rows)
+
+
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the row with the next smaller key; the last row gets the first's.
 
     Rows without a key get the first's too, or their own where no row has a key.
 
-    Rows meet in blocks of consecutive keys, about ``BLOCK_DOCUMENTS`` each where keys
-    are dense, and only a block's first row is looked up by the block before it.
+    Rows meet in blocks of consecutive keys, about ``BLOCK_DOCUMENTS`` each however the keys
+    are spread, and only a block's first row is looked up by the block before it.
     """
-    low, high, n, total = rows.agg(F.min(key), F.max(key), F.count(key), F.count(F.lit(1))).first()
+    high, n, total = rows.agg(F.max(key), F.count(key), F.count(F.lit(1))).first()
     if not n:
         return rows.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
-    width = max(1, (high - low + 1) * BLOCK_DOCUMENTS // n)
     payload = F.struct(*[F.col(c) for c in columns])
     blocked = rows.where(F.col(key).isNotNull()).withColumn("_row", payload)
-    blocked = blocked.withColumn("_block", F.floor((F.col(key) - F.lit(low)) / width))
+    blocked = blocks(blocked, key, n)
     heads = blocked.groupBy("_block").agg(F.max_by("_row", key).alias("_head"))
     down = Window.orderBy(F.desc("_block"))
     first = F.max("_block").over(Window.partitionBy())

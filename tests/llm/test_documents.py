@@ -189,6 +189,15 @@ def test_documents_without_an_id_are_fingerprinted_too(spark):
     assert {r["edited_sha256"] for r in alone} == {digest(""), digest("one one")}
 
 
+def test_blocks_stay_small_however_ids_are_spread(spark):
+    ids = [*range(5000), *range(10**12, 10**12 + 5000), 2**62]
+    rows = spark.createDataFrame([(i,) for i in ids], "doc_id bigint")
+    sizes = imatch.blocks(rows, "doc_id", len(ids)).groupBy("_block").count().collect()
+    assert max(r["count"] for r in sizes) <= 2 * imatch.BLOCK_DOCUMENTS
+    after = {r["doc_id"]: r["next_doc_id"] for r in imatch.with_next(rows, "doc_id", ["doc_id"]).collect()}
+    assert after == dict(zip(ids, [ids[-1], *ids[:-1]]))
+
+
 def test_neighbours_reach_their_recall_and_order(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 16)).astype(np.float32)
