@@ -1,7 +1,8 @@
 """Secret scans whose false positives a random forest removes.
 
-Long runs of key-like characters are candidates. Most are ordinary long words, numbers,
-digests or paths. The forest tells them from secrets by the candidate's length and
+Long runs of key-like characters are candidates, and so is any value of six characters or
+more that a name such as "password" is given. Most are ordinary words, numbers, digests or
+paths. The forest tells them from secrets by the candidate's length and
 character transitions, by how much of it common words cover, and by its path and
 neighbouring words.
 """
@@ -16,9 +17,19 @@ from pyspark.sql import functions as F
 
 from rivulet.tables import load
 
-VALUE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+SHORTEST = 6
 SPACE = r"[\x20\x09-\x0D]+"
-SECRET_NAMES = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer)"
+SECRET_NAMES = r"(?i:token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer)"
+#: A secret-like name up to the sign that gives it a value.
+ASSIGNED = SECRET_NAMES + r"""[\w-]{0,30}[\\"'\])]{0,3} ?[=:]{1,2}>?"""
+#: The whole value: up to the closing quote, or without quotes up to a space, closing punctuation or the next name.
+QUOTED = [rf"(?<={q})(?<={ASSIGNED}\\{{0,1}}{q})(?:(?!\\?{q})\S){{{SHORTEST},}}+" for q in "\"'"]
+CLOSING = r"""[&,;.)}\]"']*+(?:\s|$)"""
+BARE = (
+    rf"""(?<=[=:>])(?<={ASSIGNED})(?![\\"'=:>]|//)"""
+    rf"""(?:[^\s"'<>&,;.)}}\]]|[.)}}\]](?!{CLOSING})|[&,;](?!{CLOSING}|["']?[\w.-]+["']?[=:])){{{SHORTEST},}}+"""
+)
+VALUE = "|".join([*QUOTED, BARE, r"[A-Za-z0-9+/_-]{16,}={0,2}"])
 HARMLESS_NAMES = r"(?i)(commit|sha-?\d|md5|digest|checksum|uuid|etag|revision|card|order|isbn|example|sample|dummy)"
 HARMLESS_PATHS = r"(?i)(test|example|sample|fixture|mock|vendor|\.lock)"
 DICTIONARY_WORDS = 400
@@ -44,6 +55,10 @@ EXAMPLE_FINDINGS = [
     ("", "Words", "", 0), ("the ", "Words", ".", 0), ("", "rare words", ".", 0), ("", "Rare words", "", 0),
     ("the ", "RARE WORDS", "", 0),
     ("", "word_case", "()", 0), ("write to ", "words", "@example.com", 0),
+    ("password=", "Word42!", "", 1), ("password: ", "W0rd&3", "", 1), ('"pwd":"', "mixed10", '"', 1), ("secret=", "mi!xe#d", "", 1),
+    ("passwd = ", "word427", "", 1), ("https://site.org/?token=", "mixed32", "", 1), ("https://site.org/?password=", "W0rd&3", "", 1),
+    ("password: ", "two words", "", 0), ("Token: ", "Two words", ",", 0), ("author: ", "Name", "", 0), ("private: ", "name", "", 0),
+    ("token=", "words()", "", 0), ("password=", "${WORDS}", "", 0), ("secret: ", "word.word_word", "", 0), ("password: ", "********", "", 0),
 ]
 
 
@@ -56,20 +71,25 @@ def dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> Column:
 
 
 def candidates(documents: DataFrame, path: str | None = "source") -> DataFrame:
-    """(doc_id, place, value, before, after, path): each long key-like run with its neighbours.
+    """(doc_id, place, value, before, after, path): each possible secret with its neighbours.
 
     ``place`` is the number of the white-space separated word that holds it. A word may
-    hold several runs; ``before`` and ``after`` then reach to the next run of the word.
+    hold several; ``before`` and ``after`` then reach to the next one of the word.
     """
     located = F.col(path).cast("string") if path else F.lit(None).cast("string")
-    rows = documents.where(F.col("text").rlike(VALUE)).select(
+    rows = documents.where(F.col("text").rlike(rf"""[A-Za-z0-9+/_-]{{16}}|{SECRET_NAMES}[\w-]{{0,30}}[\\"'\])]{{0,3}}\s*[=:]""")).select(
         "doc_id", located.alias("path"), F.split("text", SPACE).alias("words")
     )
 
     def finding(word: Column, i: Column) -> Column:
         near = F.array_join(F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2))), " ")
-        parts = F.struct(i.alias("place"), word.alias("word"), near.alias("near"), F.get("words", i + 1).alias("next"))
-        return F.when(F.length(word) >= 16, F.when(word.rlike(VALUE), parts))
+        last = F.get("words", i - 1)
+        named = (last.endswith("=") | last.endswith(":") | last.endswith(">")) & near.rlike(f"{ASSIGNED}$")
+        # A name in the words before counts as if it stood in this one.
+        whole = F.when(named, F.concat(F.lit("secret="), word)).otherwise(word)
+        parts = F.struct(i.alias("place"), whole.alias("word"), near.alias("near"), F.get("words", i + 1).alias("next"))
+        likely = (F.length(word) >= 16) | word.contains("=") | word.contains(":") | named
+        return F.when(likely, F.when(whole.rlike(VALUE), parts))
 
     # Only the findings are exploded: a long text full of them is not copied for each.
     found = F.filter(F.transform("words", finding), lambda x: x.isNotNull())
@@ -78,7 +98,7 @@ def candidates(documents: DataFrame, path: str | None = "source") -> DataFrame:
 
 
 def _runs(rows: DataFrame) -> DataFrame:
-    """One row for each key-like run of ``word``, with the text between it and its neighbours."""
+    """One row for each possible secret in ``word``, with the text between it and its neighbours."""
     rows = rows.withColumns({"value": F.regexp_extract_all("word", F.lit(VALUE), F.lit(0)), "gaps": F.split("word", VALUE)})
     between = F.slice("gaps", F.lit(2), F.size("value") - 1)
     before = F.concat(F.array(F.concat_ws(" ", "near", F.get("gaps", F.lit(0)))), between)
@@ -139,6 +159,15 @@ def example_findings(spark: SparkSession, common_words: Column, n: int = EXAMPLE
     syllables = F.translate(text, "0123456789abcdef", "aeiouaeinrstlhdm")
     rare = F.concat(F.left(syllables, F.lit(5)), F.array_join(F.slice(chosen, 1, 4), ""), F.substring(syllables, 6, 5))
     made |= {"rare words": rare, "Rare words": F.initcap(rare), "RARE WORDS": F.upper(rare)}
+    # Short values, as people choose them, and what else stands after a secret's name.
+    two, name = F.array_join(F.slice(chosen, 1, 2), ""), F.left(syllables, (6 + F.col("id") % 5).cast("int"))
+    made |= {
+        "Word42!": F.concat(F.initcap(two), F.left(digits, F.lit(2)), F.lit("!")), "word427": F.concat(name, F.left(digits, F.lit(3))),
+        "W0rd&3": F.concat(F.translate(F.initcap(name), "aeio", "4310"), F.lit("&"), F.left(digits, F.lit(1))),
+        "mixed10": F.left(mixed, F.lit(10)), "mi!xe#d": F.concat(F.left(mixed, F.lit(4)), F.lit("!"), F.substring(mixed, 5, 3), F.lit("#"), F.substring(mixed, 8, 2)),
+        "two words": two, "Two words": F.initcap(two), "name": name, "Name": F.initcap(name), "words()": F.concat(two, F.lit("()")),
+        "${WORDS}": F.concat(F.lit("${"), F.upper(two), F.lit("}")), "word.word_word": F.concat(F.element_at(chosen, 3), F.lit("."), F.array_join(F.slice(chosen, 1, 2), "_")),
+    }
     templates = F.array(
         *[
             F.struct(
@@ -149,7 +178,7 @@ def example_findings(spark: SparkSession, common_words: Column, n: int = EXAMPLE
         ]
     )
     rows = spark.range(n).select("id", F.element_at(templates, (F.col("id") % len(EXAMPLE_FINDINGS) + 1).cast("int")).alias("x"))
-    return rows.select("x.*", F.lit(None).cast("string").alias("path")).where(F.length("value") >= 16)
+    return rows.select("x.*", F.lit(None).cast("string").alias("path")).where(F.length("value") >= SHORTEST)
 
 
 def train(findings: DataFrame, common_words: Column, seed: int = 11) -> RandomForestClassificationModel:

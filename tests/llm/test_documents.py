@@ -256,6 +256,20 @@ def test_every_secret_of_a_word_is_found_and_redacted(spark, docs):
     assert not any(part in clean[2] for part in parts)
 
 
+def test_short_passwords_are_found_after_their_names(spark, docs):
+    """The credentials in this test are made up."""
+    texts = [
+        "login with password=Tr0ub4dor&3 now", 'the password: "Gr33n!t3a" works', '{"user":"ann","password":"Sum.mer$42!","port":1}',
+        "https://site.org/?password=Bl4ckb1rd&7&page=2", "the secret: always listen", "author: Marlowe wrote it",
+    ]
+    rows = spark.createDataFrame([(i, t, None, "web", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact(rows, secrets.scan(rows.union(docs))).collect()}
+    assert clean == {
+        0: "login with password=[secret] now", 1: 'the password: "[secret]" works', 2: '{"user":"ann","password":"[secret]","port":1}',
+        3: "https://site.org/?password=[secret]&page=2", 4: texts[4], 5: texts[5],
+    }
+
+
 def test_licences_match_whatever_their_spelling(spark, empty):
     text = MIT.partition("Someone\n\n")[2].strip()
     texts = ["Copyright (c) 2020 Someone\n\n" + text.upper().replace(",", " ,"), text + " and more", "Hello.\nreleased under the M.I.T. licence\nReleased under the MIT Licence", None, ""]
