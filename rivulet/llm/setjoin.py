@@ -12,7 +12,8 @@ intersection holds ``percent`` per cent of their union or more.
    leader, is compared with the group's others. What links is one component.
 4. The answers of the leader decide other pairs of a group: sets of one component need
    no comparison, and the overlaps with the leader bound the overlap with each other.
-   Positions in the lists bound it too. Only pairs still open are compared.
+   Positions in the lists bound it too. What stays open is compared along a spanning
+   forest of the open pairs first, which joins most of them, and then pair by pair.
 
 Every set also has a parity: bit h says whether an odd number of its hashes fall on h.
 Two parities differ in no more bits than the sets differ in hashes, so most pairs that
@@ -147,9 +148,29 @@ def shared_shingles(pairs: DataFrame, documents: DataFrame, key: str, words: int
     )
 
 
-def open_pairs(members: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+def spanning_pairs(near, component: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(i, others) that connect what the pairs of ``near(i)`` connect, where equal components are connected."""
+    untouched = np.ones(len(component), bool)
+    for root in range(len(component)):
+        frontier = [root] if untouched[root] else []
+        untouched[root] = False
+        while frontier:
+            at = frontier.pop()
+            same = np.flatnonzero(untouched & (component == component[at]))
+            untouched[same] = False
+            frontier.extend(same.tolist())
+            others = np.flatnonzero(near(at) & untouched)
+            others = others[np.unique(component[others], return_index=True)[1]]
+            untouched[others] = False
+            frontier.extend(others.tolist())
+            yield at, others
+
+
+def open_pairs(members: DataFrame, percent: int, spanning: bool = False, block: int = BLOCK) -> DataFrame:
     """Pairs (a, b) of a group that its leader's answers and their positions leave open.
 
+    With ``spanning`` only as many as connect the components that open pairs connect.
+
     ``members`` holds token, step, id, n, at, parity, size_step, common (with the leader,
     null if not counted) and component. A group of more than ``block`` sets is split, and every two of its blocks
     are compared in a task of their own.
@@ -174,27 +195,27 @@ def open_pairs(members: DataFrame, percent: int, block: int = BLOCK) -> DataFram
                 ids, n, at, size_step, common, component = (batch[c][row].values.to_numpy() for c in fields)
                 bits = batch["parity"][row].values.to_numpy().view(np.uint64).reshape(len(ids), -1)
                 step = batch["step"][row].as_py()
-                for i in range(len(ids) - 1):
-                    rest = slice(i + 1, None)
-                    least = -(-percent * (n[i] + n[rest]) // (100 + percent))
-                    most = np.minimum(common[i], common[rest]) + np.minimum(n[i] - common[i], n[rest] - common[rest])
-                    most[(common[i] < 0) | (common[rest] < 0)] = np.iinfo(np.int64).max
-                    apart = np.bitwise_count(bits[i] ^ bits[rest]).sum(axis=1, dtype=np.int64)
-                    largest = np.maximum(n[i], n[rest])
-                    ends = np.minimum(np.minimum(n[i], SKETCH) - at[i], np.minimum(n[rest], SKETCH) - at[rest])
-                    reach = np.minimum(at[i], at[rest]) + ends
-                    wanted = np.where(largest <= SKETCH, least, shared)
-                    hit = (
-                        (component[i] != component[rest])
-                        & (np.minimum(size_step[i], size_step[rest]) == step)
-                        & (100 * np.minimum(n[i], n[rest]) >= percent * largest)
+
+                def near(i: int) -> np.ndarray:
+                    least = -(-percent * (n[i] + n) // (100 + percent))
+                    most = np.minimum(common[i], common) + np.minimum(n[i] - common[i], n - common)
+                    most[(common[i] < 0) | (common < 0)] = np.iinfo(np.int64).max
+                    apart = np.bitwise_count(bits[i] ^ bits).sum(axis=1, dtype=np.int64)
+                    largest = np.maximum(n[i], n)
+                    ends = np.minimum(np.minimum(n[i], SKETCH) - at[i], np.minimum(n, SKETCH) - at)
+                    return (
+                        (component[i] != component)
+                        & (np.minimum(size_step[i], size_step) == step)
+                        & (100 * np.minimum(n[i], n) >= percent * largest)
                         & (most >= least)
-                        & (apart <= n[i] + n[rest] - 2 * least)
-                        & (reach >= wanted)
+                        & (apart <= n[i] + n - 2 * least)
+                        & (np.minimum(at[i], at) + ends >= np.where(largest <= SKETCH, least, shared))
                     )
-                    if hit.any():
-                        others = ids[rest][hit]
-                        pair = [np.minimum(ids[i], others), np.maximum(ids[i], others)]
+
+                each = ((i, i + 1 + np.flatnonzero(near(i)[i + 1 :])) for i in range(len(ids) - 1))
+                for i, others in spanning_pairs(near, component) if spanning else each:
+                    if len(others):
+                        pair = np.minimum(ids[i], ids[others]), np.maximum(ids[i], ids[others])
                         yield pa.RecordBatch.from_arrays([pa.array(x) for x in pair], names=["a", "b"])
 
     return cells.select("step", "parity", *fields).mapInArrow(compared, "a bigint, b bigint").distinct()
@@ -238,13 +259,15 @@ def similar_documents(
     asked = members.where(near_leader & (F.col("id") != F.col("leader.id")))
     asked = asked.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
     answers = written(shared_shingles(asked, documents, key, words), "leader-answers")
-    near = components(linked(answers))
+    roots = components(linked(answers))
     known = answers.groupBy(F.col("b").alias("leader"), F.col("a").alias("id")).agg(F.max("common").alias("common"))
-    members = members.withColumn("leader", F.col("leader.id")).join(known, ["leader", "id"], "left").join(near.withColumnRenamed("node", "id"), "id", "left")
+    members = members.withColumn("leader", F.col("leader.id")).join(known, ["leader", "id"], "left")
     members = members.withColumn("common", F.when(F.col("id") == F.col("leader"), F.col("n")).otherwise(F.col("common")))
-    members = members.withColumn("component", F.coalesce("root", "id"))
-    rest = shared_shingles(open_pairs(members, percent), documents, key, words)
-    roots = components(linked(answers).union(linked(rest)))
+    for spanning in (True, False):
+        joined = members.join(roots.withColumnRenamed("node", "id"), "id", "left")
+        pairs = open_pairs(joined.withColumn("component", F.coalesce("root", "id")), percent, spanning)
+        links = linked(shared_shingles(pairs, documents, key, words))
+        roots = components(links.union(roots.select("node", "root")))
 
     reached = firsts.select("digest", F.col(f"first.{key}").alias("node")).join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("reached")

@@ -73,6 +73,8 @@ def test_groups_split_into_blocks_lose_no_pair(spark):
     members = spark.createDataFrame([(t, 13, *r) for t, _, *r in rows], schema)
     pairs = {(r["a"], r["b"]) for r in setjoin.open_pairs(members, 85, block=2).collect()}
     assert pairs == {(a, b) for a in range(7) for b in range(a + 1, 7)}
+    tree = setjoin.open_pairs(members, 85, spanning=True, block=9).collect()
+    assert len(tree) == 6 and {x for r in tree for x in r} == set(range(7))
 
 
 def test_odd_rows(spark, texts):
