@@ -150,13 +150,14 @@ def asof_threshold(
     rules: DataFrame,
     clock: str = "arrived",
     default: int = 0,
-    block_micros: int = 60_000_000,
+    block_micros: int = 1_000_000,
 ) -> DataFrame:
     """Add ``threshold``: the value of the rule in force at each row's ``clock`` (default 0).
 
     Rules and data are merged on the clock and a running ``last`` carries the latest
     rule forward, whatever the number of rules; rules sort before data at an equal
-    instant, since a rule issued at the row's instant is in force.
+    instant, since a rule issued at the row's instant is in force. A task of the scan
+    holds ``block_micros`` of the clock, whatever the range of all rows.
     """
     instants = rule_instants(rules)
     rows = data.select(
