@@ -43,17 +43,6 @@ def publish(records: DataFrame, servers: str, **options: str) -> None:
     writer.save()
 
 
-def publish_stream(records: DataFrame, servers: str, checkpoint: str):
-    """Streaming form of ``publish``; progress is kept in ``checkpoint``."""
-    return (
-        records.select("topic", "key", "value")
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
-
-
 def message_records(messages: DataFrame, topic: str, text: str = "message") -> DataFrame:
     """Broker records for exported JSON messages: unkeyed, value = UTF-8 message text.
 

@@ -1,4 +1,4 @@
-"""File sinks: text lines in one folder per hourly bucket, and formatted count lines.
+"""File sinks: text lines in one folder per hourly bucket.
 
 Batch writes go through Spark's commit protocol, so a folder only ever shows
 files of committed tasks. The streaming form uses the file sink with a
@@ -30,13 +30,28 @@ def hour_bucket(clock: str = "arrived") -> Column:
     return F.date_format(F.col(clock), BUCKET_FORMAT)
 
 
+def escaped(line: Column) -> Column:
+    """The line with backslashes doubled and its line breaks written as ``\\n`` and ``\\r``."""
+    for raw, mark in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        line = F.replace(line, F.lit(raw), F.lit(mark))
+    return line
+
+
+def unescaped(line: Column) -> Column:
+    """The line that ``escaped`` was given."""
+    parts = F.split(line, r"\\\\", -1)
+    plain = F.transform(parts, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(plain, "\\")
+
+
 def write_hourly_lines(lines: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Write ``line`` values as UTF-8 text under ``path/bucket=<hour>/``; files roll by rows.
 
+    A value with line breaks stays on one line, see ``escaped``.
     Lines are brought together by hour, and a large hour is split over several tasks.
     """
     (
-        lines.select("bucket", "line")
+        lines.select("bucket", escaped(F.col("line")).alias("line"))
         .hint("rebalance", "bucket")
         .write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -50,7 +65,7 @@ def stream_hourly_lines(
 ):
     """Start the streaming form: files roll per trigger (time) and per row count (size)."""
     return (
-        lines.select("bucket", "line")
+        lines.select("bucket", escaped(F.col("line")).alias("line"))
         .writeStream.format("text")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
@@ -63,9 +78,4 @@ def stream_hourly_lines(
 
 def read_hourly_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines read back from the bucket folders, with their bucket."""
-    return spark.read.text(path).select(F.col("bucket").cast("string"), F.col("value").alias("line"))
-
-
-def write_formatted_lines(df: DataFrame, template: str, columns: list[str], path: str) -> None:
-    """Write one ``format_string(template, *columns)`` UTF-8 line per row into ``path``."""
-    df.select(F.format_string(template, *columns).alias("value")).write.mode("overwrite").text(path)
+    return spark.read.text(path).select(F.col("bucket").cast("string"), unescaped(F.col("value")).alias("line"))

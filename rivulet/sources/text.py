@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.transforms import parse_readings
-
 LINE_SCHEMA = "value STRING"
-READING_SCHEMA = "id STRING, ts BIGINT, vc INT"
 
 
 def text_lines(spark: SparkSession, path: str, with_path: bool = True) -> DataFrame:
@@ -28,8 +25,3 @@ def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select("value", F.col("_metadata.file_path").alias("path"))
-
-
-def sensor_lines_parsed(lines: DataFrame) -> DataFrame:
-    """Sensor lines with typed ``id``, ``ts``, ``vc`` and a rejection ``reason``."""
-    return parse_readings(lines, "value")

@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.text import space_tokens
 from rivulet.operators.running import running_total
-from rivulet.operators.transforms import parse_readings
 from rivulet.session import qualified
+from rivulet.streaming.staged import Earlier
 
 #: An order value below that of any row.
 BEFORE_ALL = -(1 << 62)
@@ -60,6 +60,19 @@ def running_token_counts(lines: DataFrame, text: str = "value") -> DataFrame:
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
 
 
+def token_count_updates(batch: DataFrame, earlier: Earlier, text: str = "value") -> dict[str, DataFrame]:
+    """A step that emits the new count of every token that a micro-batch holds.
+
+    ``updates`` has token and count for the batch's tokens; ``counts``, the state, for all.
+    """
+    new = running_token_counts(batch, text)
+    both = earlier("counts", "token string, count bigint").withColumn("new", F.lit(False)).unionByName(
+        new.withColumn("new", F.lit(True))
+    )
+    counts = both.groupBy("token").agg(F.sum("count").alias("count"), F.bool_or("new").alias("new"))
+    return {"updates": counts.where("new").drop("new"), "counts": counts.drop("new")}
+
+
 def start_token_counts(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, trigger_seconds: int = 10
 ) -> StreamingQuery:
@@ -122,23 +135,6 @@ def start_relay(records: DataFrame, target: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def deduplicated_relay(target_records: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """For an at-least-once broker target: drop repeats of a source position on read."""
-    return target_records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
-        ["source_partition", "source_offset"]
-    )
-
-
-def sensor_topic_stream(records: DataFrame, topic: str = "sensor-csv", delay: str = "3 seconds") -> DataFrame:
-    """Typed readings from a sensor topic stream, with a 3 s out-of-order watermark on event time."""
-    lines = records.where((F.col("topic") == topic) & F.col("value").isNotNull()).select(
-        "partition", "offset", F.col("value").cast("string").alias("_line")
-    )
-    parsed = parse_readings(lines, "_line").where(F.col("reason").isNull())
-    typed = parsed.select("partition", "offset", "id", "ts", "vc", F.timestamp_seconds("ts").alias("event_time"))
-    return typed.withWatermark("event_time", delay)
-
-
 def start_ingest(
     parsed: DataFrame, table: str, quarantine: str, checkpoint: str, keep: list[str], available_now: bool = True
 ) -> StreamingQuery:

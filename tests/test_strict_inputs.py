@@ -13,6 +13,8 @@ from rivulet.plans import sink_jobs as SJ
 from rivulet.plans.sensors import source_collection
 from rivulet.plans.text_jobs import running_word_counts, word_count_file
 from rivulet.sinks import database as D
+from rivulet.sinks import files
+from rivulet.sources import text
 from rivulet.sources.broker import sensor_records
 
 
@@ -28,6 +30,28 @@ def test_json_with_text_after_it_is_rejected(spark):
     assert {r["i"] for r in rows.where("_v is not null").select("i").collect()} == {0, 1}
 
 
+def test_json_with_a_repeated_member_keeps_the_last(spark):
+    record = spark.createDataFrame([(b'{"a":1,"b":2,"a":{"x":1,"x":3}}',)], "value binary")
+    assert decode_json(record).selectExpr("to_json(_v) v").first()["v"] == '{"a":{"x":3},"b":2}'
+
+
+def test_lines_with_breaks_and_backslashes_come_back_whole(spark, scratch_dir):
+    lines = ["a\nb,1,2", "a\r\nb", "\\n", "\\\\\n\\", "plain", ""]
+    rows = spark.createDataFrame([("2026-03-02 01", x) for x in lines], "bucket string, line string")
+    files.write_hourly_lines(rows, f"{scratch_dir}/lines")
+    assert sorted(r["line"] for r in files.read_hourly_lines(spark, f"{scratch_dir}/lines").collect()) == sorted(lines)
+
+
+def test_text_files_are_read_line_by_line(spark, scratch_dir):
+    """The same lines and paths from files read whole and from a watched folder."""
+    spark.createDataFrame([("a b",), ("",), ("c",)], "value string").write.text(f"{scratch_dir}/in")
+    whole = text.text_lines(spark, f"{scratch_dir}/in")
+    stream = text.text_line_stream(spark, f"{scratch_dir}/in", 1).writeStream.option("checkpointLocation", f"{scratch_dir}/c")
+    stream.format("parquet").option("path", f"{scratch_dir}/out").trigger(availableNow=True).start().awaitTermination()
+    assert sorted(spark.read.parquet(f"{scratch_dir}/out").collect()) == sorted(whole.collect())
+    assert {r["value"] for r in whole.collect()} == {"a b", "", "c"}
+
+
 def test_time_beyond_a_timestamp_gives_a_null_event_time(spark):
     rows = [(b"s1,9223372036854775807,5",), (b"s1,60,5",)]
     records = spark.createDataFrame(rows, "value binary").selectExpr("value", "'sensor-csv' topic", "0 partition", "0L offset")
