@@ -26,20 +26,31 @@ EQUIVALENT_SPELLINGS = {
 #: How a copyright notice begins, in lower case: the word or sign with a year or a place for one.
 DATED = r"(?:copyright\s*(?:\(c\)|©|[\[<{]?(?:\d{4}|yyyy|year))|©|\(c\)\s*[\[<{]?(?:\d{4}|yyyy))"
 #: The same without a year: the word before a holder's name, not before a word of the licence itself.
-UNDATED = r"\bcopyright(?!ed|able|\W+(?:notice|holder|owner|law|licen[sc]e|interest|statement|and|or|in|on|by|to|is|the)\b)"
+UNDATED = r"\bcopyright(?!s|ed|able|\W+(?:(?:notice|line|holder|owner|law|licen[sc]e|interest|statement|claim|disclaimer|material)s?|permission|protection|treaty|also|and|or|in|on|by|to|is|the)\b)"
 #: What follows the notices in a licence, however its lines are wrapped.
 OPENING = (
     r"(?:permission\s+(?:is|to)\b|redistribution\s+and\s+use|everyone\s+is\s+permitted|(?:licen[sc]ed|released)\s+under"
     r"|this\s+(?:program|library)\s+(?:is|comes)\b|gnomovision\s+comes|this\s+software\s+is\s+provided\s+\W*as\b|all\s+rights\s+reserved"
     r"|gnu\s+(?:\w+\s+){1,2}(?:public|documentation)\s+licen[sc]e|boost\s+software\s+licen[sc]e|apache\s+licen[sc]e|mozilla\s+public\s+licen[sc]e)"
 )
-NOTICE = rf"(?:{DATED}|{UNDATED})[\s\S]{{0,400}}?(?={OPENING})|{DATED}[^\n]*"
+#: Words of terms, which no holder's name has: where they come, a notice has ended.
+TERMS = r"\b(?:this|these|must|may|shall|can|cannot|not|is|are|use[ds]?|only|without|provided|prohibited|forbidden)\b"
+#: The end of a sentence, but for a full stop after an initial or a company's form.
+SENTENCE_END = r"(?<!\b(?:inc|ltd|co|corp|jr|al|[a-z]))[.!?;]\s"
+NAME = rf"(?!{TERMS}|{SENTENCE_END})"
+#: A notice goes as far as the licence itself, or else to the end of its line or sentence.
+NOTICE = (
+    rf"(?:(?m:^)[^\w\n©]*+)?(?:{DATED}|{UNDATED})(?:{NAME}[\s\S])*?(?={OPENING})"
+    rf"|(?:{DATED}|(?m:^)[^\w\n©]*+{UNDATED})(?:{NAME}[^\n])*+[.!?;]?"
+)
 
+#: A name amid the text, up to the words that follow it.
+HOLDER = rf"(?:(?!{TERMS}).)+?"
 #: Where licences name their holder amid the text, and one name for all.
 HOLDERS = {
-    " neither the names? .{1,200}? may be used to endorse ": " neither the names of the owners may be used to endorse ",
-    " provided by .{1,200}? as is and any express ": " provided by the owners as is and any express ",
-    " in no event shall .{1,200}? be liable for any ": " in no event shall the owners be liable for any ",
+    rf" neither the names? {HOLDER} may be used to endorse ": " neither the names of the owners may be used to endorse ",
+    rf" provided by {HOLDER} as is and any express ": " provided by the owners as is and any express ",
+    rf" in no event shall {HOLDER} be liable for any ": " in no event shall the owners be liable for any ",
 }
 
 #: What ends the terms of licences that go on with advice on their use, which copies may leave out.

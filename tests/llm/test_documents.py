@@ -314,6 +314,20 @@ def test_a_licence_is_known_however_its_lines_are_wrapped(spark):
     assert found == {0: "MIT", 1: "MIT", 2: "MIT", 3: "MIT", 4: None}
 
 
+def test_terms_beside_a_notice_change_the_licence(spark):
+    """Any number of notices may stand before a licence, but no further sentence."""
+    text = dict(licences.entire_licences())["MIT"]
+    body = text[text.index("Permission is") :]
+    many = "".join(f"Copyright Author Number {i} and Some Company Inc.\n" for i in range(12))
+    kept = [f"Copyright (c) 2020 Foo Ltd. {body}", f"{many}\n{body}", f"Copyright 2020 A. Foo\n\n{body}"]
+    clause = "This software must not be used for commercial purposes"
+    changed = [f"Copyright (c) 2020 Foo. {clause}. {body}", f"Copyright (c) 2020 Foo\n{clause}\n{body}", f"(c) 2020 Foo, {clause}. {body}",
+               f"Copyright (c) 2020 Foo\n\nCommercial sale needs a fee.\n\n{body}", "(c) 2020 " + "na " * 100_000]
+    rows = spark.createDataFrame(list(enumerate(kept + changed)), "doc_id int, text string")
+    found = {r["doc_id"]: r["licence"] for r in licences.scan(rows, licences.known_licences(spark)).collect()}
+    assert found == {i: "MIT" if i < len(kept) else None for i in range(len(kept + changed))}
+
+
 def test_entire_texts_of_common_licences_are_known(spark):
     texts = {
         name: f"Copyright 2021 Someone\n\n{' '.join(text.split())}".replace("the University", "Some Company").replace("THE REGENTS", "THE AUTHOR")
