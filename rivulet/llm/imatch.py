@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from rivulet.tables import load
 
 IDF_BAND = (2.5, 12.0)
-LEXICON_BITS = 20
+LEXICON_BITS = 22
 #: Chains of lexicon subsets: the first keeps one term in four, each further one half of the last.
 CHAINS = 4
 CHAIN_SUBSETS = 9
-BLOCK_DOCUMENTS = 1024
+#: Documents of a block, and the most blocks: cuts between blocks pass through the driver.
+BLOCK_DOCUMENTS, MOST_BLOCKS = 1024, 10_000
 
 
 def terms(text: Column) -> Column:
@@ -36,18 +37,17 @@ def _slot(term: Column) -> Column:
 
 
 def lexicon(documents: DataFrame, band: tuple[float, float] = IDF_BAND, text: str = "text") -> Column:
-    """The lexicon as a constant array of 2^14 numbers: a bit for each of 2^20 term slots.
+    """The lexicon as a constant array of numbers with a bit for each of 2^22 term slots.
 
-    Document frequencies are counted over all documents, per slot of the term's hash.
-    So the lexicon keeps its size however many words a corpus has; terms that share a
-    slot share their frequency.
+    Each term's document frequency is counted over all documents, and the terms within
+    the band set their slots. A corpus has at most e^12 such terms for each term of an
+    average document, however large it is, so the slots do not fill up with rare terms.
+    A term outside the band counts as listed only where it shares a slot with one inside.
     """
-    slots = F.array_distinct(F.transform(terms(F.col(text)), _slot))
-    seen = documents.select(F.explode(slots).alias("slot")).groupBy("slot").count()
+    seen = documents.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
     total = documents.count()
-    kept = seen.where(F.ln(F.lit(total) / F.col("count")).between(*band)).select(
-        F.shiftright("slot", 6).alias("word"), F.expr("shiftleft(1L, cast(slot & 63 as int))").alias("bits")
-    )
+    slots = seen.where(F.ln(F.lit(total) / F.col("count")).between(*band)).select(_slot(F.col("term")).alias("slot"))
+    kept = slots.select(F.shiftright("slot", 6).alias("word"), F.expr("shiftleft(1L, cast(slot & 63 as int))").alias("bits"))
     words = dict(kept.groupBy("word").agg(F.bit_or("bits")).collect())
     numbers = ",".join(str(words.get(i, 0)) for i in range(1 << (LEXICON_BITS - 6)))
     return F.split(F.lit(numbers), ",").cast("array<bigint>")
@@ -103,7 +103,7 @@ def as_text(signatures: Column) -> Column:
 
 def blocks(rows: DataFrame, key: str, n: int) -> DataFrame:
     """Add ``_block``, the number of the row's block of consecutive keys, to ``n`` rows that all have a key."""
-    parts = -(-n // BLOCK_DOCUMENTS)
+    parts = min(MOST_BLOCKS, -(-n // BLOCK_DOCUMENTS))
     cuts = rows.approxQuantile(key, [i / parts for i in range(1, parts)], 1 / (4 * parts)) if parts > 1 else []
     splits = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
     return Bucketizer(splits=splits, inputCol=key, outputCol="_block").transform(rows)
@@ -112,7 +112,8 @@ def blocks(rows: DataFrame, key: str, n: int) -> DataFrame:
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the row with the next smaller key; the last row gets the first's.
 
-    Rows without a key get the first's too, or their own where no row has a key.
+    Rows that share a key follow one another by their values of ``columns``. Rows without
+    a key get the first's too, or their own where no row has a key.
 
     Rows meet in blocks of consecutive keys, about ``BLOCK_DOCUMENTS`` each however the keys
     are spread, and only a block's first row is looked up by the block before it.
@@ -123,18 +124,18 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     payload = F.struct(*[F.col(c) for c in columns])
     blocked = rows.where(F.col(key).isNotNull()).withColumn("_row", payload)
     blocked = blocks(blocked, key, n)
-    heads = blocked.groupBy("_block").agg(F.max_by("_row", key).alias("_head"))
+    heads = blocked.groupBy("_block").agg(F.max(F.struct(key, "_row")).getField("_row").alias("_head"))
     down = Window.orderBy(F.desc("_block"))
     first = F.max("_block").over(Window.partitionBy())
     after = blocked.select("_block").distinct().select("_block", F.coalesce(F.lead("_block").over(down), first).alias("_after"))
     follow = after.join(heads.withColumnRenamed("_block", "_after"), "_after").drop("_after")
-    in_block = Window.partitionBy("_block").orderBy(F.desc(key))
+    in_block = Window.partitionBy("_block").orderBy(F.desc(key), F.desc("_row"))
     found = blocked.withColumn("_next", F.lead("_row").over(in_block)).join(follow, "_block")
     following = F.coalesce("_next", "_head")
     found = found.select(*rows.columns, *[following[c].alias(f"next_{c}") for c in columns])
     if n == total:
         return found
-    first = rows.where(F.col(key) == high).limit(1).select(*[F.col(c).alias(f"next_{c}") for c in columns])
+    first = rows.where(F.col(key) == high).orderBy(*[F.desc(c) for c in columns]).limit(1).select(*[F.col(c).alias(f"next_{c}") for c in columns])
     return found.unionByName(rows.where(F.col(key).isNull()).crossJoin(F.broadcast(first)))
 
 
