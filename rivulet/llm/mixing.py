@@ -156,21 +156,24 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its own columns.
 
     A document that a run cuts appears once more with only the words taken, their
-    white space kept and ``n_chars`` set anew.
+    white space kept and ``n_chars``, if there is one, set anew. Columns may have any names.
     """
-    sized = documents.withColumn("_size", word_count(F.col("text")))
-    drawn = mix(sized, size="_size", **settings)
-    rest = F.when(F.col("_size") > 0, F.col("taken") % F.col("_size")).otherwise(0)
-    passes = F.when(F.col("_size") > 0, F.floor(F.col("taken") / F.col("_size"))).otherwise(0)
+    whole = F.struct(*documents.columns).alias("document")
+    drawn = mix(documents.select(whole, "doc_id", "source", word_count(F.col("text")).alias("size")), **settings)
+    rest = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0)
+    passes = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(0)
     copies = F.concat(
         F.array_repeat(F.lit(False), passes.cast("int")), F.array_repeat(F.lit(True), F.signum(rest).cast("int"))
     )
     rows = drawn.withColumn("_rest", rest.cast("int")).withColumn("_cut", F.explode(copies))
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    text = F.col("document.text")
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     part = F.array_join(F.slice(pieces, (F.col("taken_from") + 1).cast("int"), F.col("_rest")), "")
-    rows = rows.withColumn("text", F.when(F.col("_cut"), part).otherwise(F.col("text")))
-    n_chars = F.when(F.col("_cut"), F.length("text")).otherwise(F.col("n_chars"))
-    return rows.withColumn("n_chars", n_chars.cast(documents.schema["n_chars"].dataType)).select(*documents.columns)
+    changed = {"text": F.when(F.col("_cut"), part).otherwise(text)}
+    if "n_chars" in documents.columns:
+        length = F.when(F.col("_cut"), F.length(part)).otherwise(F.col("document.n_chars"))
+        changed["n_chars"] = length.cast(documents.schema["n_chars"].dataType)
+    return rows.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in documents.columns])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
