@@ -30,6 +30,7 @@ BUCKETS = 1 << 18
 BEGINNINGS = (3, 4, 5, 6)
 SAMPLE_DOCUMENTS = 1500
 SAMPLE_WORDS = 1000
+SAMPLE_RUNS = 10
 SEGMENT = 16
 STEPS = 400
 CACHED_WORDS = 500_000
@@ -227,8 +228,11 @@ def _spans(text: str, odds: np.ndarray) -> list[dict[str, int]]:
     return spans
 
 
-def tag(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents with ``score`` and ``spans``, the offsets of their toxic words."""
+def tag(documents: DataFrame, model: ToxicityModel, score: str = "score", spans: str = "spans") -> DataFrame:
+    """The documents with a score and the spans of their toxic words, as offsets.
+
+    ``score`` and ``spans`` name the two columns; columns that have these names already are replaced.
+    """
 
     def tagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         emission = _Emissions(model)
@@ -241,21 +245,28 @@ def tag(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 texts = [t or "" for t in batch["text"].to_pylist()]
                 odds = _tagged([t.split() for t in texts], emission)
                 logits = np.array([_summary(x) @ model.document for x in odds])
-                spans = [_spans(t, x) if (x > 0.5).any() else [] for t, x in zip(texts, odds)]
+                found = [_spans(t, x) if (x > 0.5).any() else [] for t, x in zip(texts, odds)]
                 scores = pa.array(1 / (1 + np.exp(-np.clip(logits, -40, 40))), pa.float64())
-                columns = [*batch.columns, scores, pa.array(spans, span)]
-                yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "score", "spans"])
+                columns = [*batch.columns, scores, pa.array(found, span)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, score, spans])
 
-    rows = documents.drop("score", "spans")
-    found = StructType.fromDDL("score double, spans array<struct<start:int,stop:int>>")
-    schema = StructType(rows.schema.fields + found.fields)
+    rows = documents.drop(score, spans)
+    added = StructType.fromDDL(f"`{score}` double, `{spans}` array<struct<start:int,stop:int>>")
+    schema = StructType(rows.schema.fields + added.fields)
     return rows.mapInArrow(tagged, schema)
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on at most ``SAMPLE_DOCUMENTS`` of each label, ``SAMPLE_WORDS`` words in a row of each."""
+    """Train on at most ``SAMPLE_DOCUMENTS`` of each label, ``SAMPLE_WORDS`` words of each.
+
+    The words of a longer text come in runs that are spread over all of it.
+    """
     sample = labelled_sample(documents, labels, "toxic", SAMPLE_DOCUMENTS, FOLDS, HELD_OUT_FOLD)
-    words = F.slice(F.split("text", r"\s+"), 1, SAMPLE_WORDS)
+    words, run = F.split("text", r"\s+"), SAMPLE_WORDS // SAMPLE_RUNS
+    starts = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_RUNS - 1)), lambda i: (i * (F.size("all") - run) / (SAMPLE_RUNS - 1)).cast("int"))
+    runs = F.flatten(F.transform(starts, lambda at: F.slice("all", at + 1, run)))
+    sample = sample.withColumn("all", words)
+    words = F.when(F.size("all") <= SAMPLE_WORDS, F.col("all")).otherwise(runs)
     rows = sorted(sample.select(words.alias("words"), "label").toArrow().to_pylist(), key=lambda r: (r["label"], r["words"]))
     return train([r["words"] for r in rows], np.array([r["label"] for r in rows], np.int64))
 
