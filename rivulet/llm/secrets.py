@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rivulet.tables import load
 
 SHORTEST = 6
+DISTINCTIVE = 16
 SPACE = r"[\x20\x09-\x0D]+"
 SECRET_NAMES = r"(?i:token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer)"
 #: A secret-like name up to the sign that gives it a value.
@@ -205,12 +206,22 @@ def scan(
 
 
 def redact(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents with every secret's value replaced by ``REDACTED``."""
+    """The documents with every secret's value replaced by ``REDACTED``.
+
+    A value shorter than ``DISTINCTIVE`` may be part of an ordinary word, and is replaced
+    only where no letter or digit adjoins it.
+    """
     secrets = findings.where("secret").groupBy("doc_id").agg(F.collect_set("value").alias("_secrets"))
     longest_first = F.array_sort(
         "_secrets", lambda a, b: F.when(F.length(a) != F.length(b), F.length(b) - F.length(a)).when(a < b, -1).when(a > b, 1).otherwise(0)
     )
-    clean = F.aggregate(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
+
+    def replaced(text: Column, value: Column) -> Column:
+        exact = F.concat(F.lit(r"(?<![A-Za-z0-9])"), F.regexp_replace(value, r"([^A-Za-z0-9])", r"\\$1"), F.lit(r"(?![A-Za-z0-9])"))
+        alone = F.regexp_replace(text, exact, F.lit(REDACTED))
+        return F.when(F.length(value) < DISTINCTIVE, alone).otherwise(F.replace(text, value, F.lit(REDACTED)))
+
+    clean = F.aggregate(longest_first, F.col("text"), replaced)
     secrets = secrets.withColumnRenamed("doc_id", "_doc_id")
     rows = documents.join(secrets, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in documents.columns:
@@ -220,7 +231,7 @@ def redact(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """All candidates in all documents, with the forest's verdict; values are shown by their first four characters."""
+    """All candidates in all documents, with the forest's verdict; of a value a quarter is shown, four characters at most."""
     found = scan(load(spark, folder, "documents"))
-    shown = F.concat(F.left("value", F.lit(4)), F.lit("…")).alias("shown")
+    shown = F.concat(F.left("value", F.least(F.lit(4), F.floor(F.length("value") / 4).cast("int"))), F.lit("…")).alias("shown")
     return found.select("doc_id", "place", shown, F.length("value").alias("length"), "score", "secret")
