@@ -99,12 +99,16 @@ def nearest(
     vec_id and score; equal scores go to the smaller id. A bucket of more than
     ``block`` rows or queries is compared block by block, in as many tasks as it
     needs. Queries that met fewer than ``k`` rows are asked again at every axis, which
-    meets all rows. Vectors that are null, zero or not finite take no part. The hash
+    meets all rows. Vectors that are null, zero or not finite take no part, nor do those of
+    another length than most (equal counts: the longer). Rows that share an id are one. The hash
     sees directions only, so recall is lower where vector lengths differ much.
     """
     rows = rows.select(F.col("id").cast("long"), F.col("vector").cast("array<float>")).where(usable(F.col("vector")))
     queries = queries.select(F.col("id").cast("long"), F.col("vector").cast("array<float>"))
     queries = queries.where(usable(F.col("vector")))
+    length = F.size("vector").alias("length")
+    usual = rows.groupBy(length).count().orderBy(F.desc("count"), F.desc("length")).first()
+    rows, queries = (df.where(length == (usual["length"] if usual else 0)) for df in (rows, queries))
     found = written(_search(rows, queries, k, tables, probed, block), "neighbours")
     served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     short = queries.join(served, "id", "left_anti")

@@ -377,3 +377,21 @@ def test_marginals_equal_a_sum_over_all_tag_sequences():
         for i in range(n):
             expected = sum(w for tags, w in weights.items() if tags[i]) / sum(weights.values())
             assert got[i, column] == pytest.approx(expected)
+
+
+def test_repeated_ids_have_one_next_document(spark):
+    """The order of the input rows does not matter where documents share an id."""
+    texts = [(i // 3, f"text {i} " + "word " * i) for i in range(30)]
+    found = [
+        sorted(imatch.with_next(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(n), "doc_id", ["text"]).collect())
+        for rows, n in ((texts, 1), (texts[::-1], 3), (texts[7:] + texts[:7], 5))
+    ]
+    assert found[0] == found[1] == found[2] and len({r["next_text"] for r in found[0]}) == 30
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(30)] + [(99, [1.0, 2.0])]
+    vectors = spark.createDataFrame(rows, "id bigint, vector array<float>")
+    found = neighbours.nearest(vectors, vectors, k=3).collect()
+    assert {r["query_id"] for r in found} == set(range(30)) and 99 not in {r["vec_id"] for r in found}
