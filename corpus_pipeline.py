@@ -4,7 +4,9 @@ Toxic documents go, one of each group of near-duplicates stays, secrets are reda
 sources are mixed to their target weights, and the rest is packed into sequences. Every
 stage is written as Parquet and read again, so that a lost executor costs one stage at
 most. Run ``run(spark, folder)`` with the folder that holds the tables ``documents`` and
-``labels``.
+``labels``. Null and empty texts are kept as documents without words; those and copies are
+near-duplicates of each other, so one stays. Further columns go through, whatever their
+names, up to the packing. An empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from rivulet.tables import load
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that score below the toxicity threshold."""
     model = toxicity.fit(docs, load(spark, sf_dir, "labels"))
-    return toxicity.tag(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    score, spans = (max(docs.columns, key=len) + suffix for suffix in ("_score", "_spans"))  # names not in use
+    return toxicity.tag(docs, model, score, spans).where(F.col(score) < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
