@@ -250,17 +250,18 @@ def timer_event_time(
     for ``d`` fires after the first row whose running maximum reaches
     ``ceil((1000 d + delay + 1) / 1000)`` seconds, or after the timer's first
     registering row if that came later. Running-maximum records (the rows where
-    the maximum rises) are looked up with ``next_at_or_after``, in blocks of
-    ``lookup_block_seconds`` of event time.
+    the maximum rises) are looked up with ``next_at_or_after`` once for each second
+    that timers need, in blocks of ``lookup_block_seconds`` of event time.
     """
     src = df.where(F.col(key).isNotNull() & F.col("ts").isNotNull()).select("seq", key, "ts")
     timers = src.groupBy(key, (F.col("ts") + delay_seconds).alias("_deadline")).agg(F.min("seq").alias("_first"))
     maxed = global_running_max(src, "seq", F.col("ts"), "_max", exclusive=False, block_rows=block_rows)
     records = maxed.groupBy("_max").agg(F.min("seq").alias("_at"))
     need_ms = F.col("_deadline") * 1000 + watermark_delay_ms + 1
-    queries = timers.withColumn("_need", F.ceil(need_ms / 1000).cast("long"))
-    found = next_at_or_after(queries, "_need", records, "_max", "_at", "_fire", block_rows=lookup_block_seconds)
-    return found.select(
+    timers = timers.withColumn("_need", F.ceil(need_ms / 1000).cast("long"))
+    seconds = timers.select("_need").distinct()
+    reached = next_at_or_after(seconds, "_need", records, "_max", "_at", "_fire", block_rows=lookup_block_seconds)
+    return timers.join(reached, "_need").select(
         key,
         F.timestamp_seconds("_deadline").alias("deadline"),
         F.when(F.col("_fire").isNotNull(), F.greatest("_fire", "_first")).alias("fired_after_seq"),

@@ -33,17 +33,3 @@ def by_expression(df: DataFrame, n: int, partition: Column) -> DataFrame:
 def modulo(column: str, n: int) -> Column:
     """``column`` mod ``n`` taken non-negative, as a partition number."""
     return F.pmod(F.col(column), F.lit(n))
-
-
-def spread(df: DataFrame, spread_by: str | None = None) -> DataFrame:
-    """Give a Python-heavy stage at least one partition per core.
-
-    A few large input files (or a single row group) scan as few tasks; a stage
-    that runs Python per row would then use few cores. Inputs with fewer
-    partitions than the cluster's default parallelism are hashed on
-    ``spread_by`` (or round-robin) into that many; larger inputs pass as they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, F.col(spread_by)) if spread_by else df.repartition(target)

@@ -16,20 +16,28 @@ and the two are combined with the aggregate's own merge (``+``, ``least``,
 block table is joined back on the same columns, so only its small side moves.
 
 Supported kinds: ``sum``, ``count``, ``min``, ``max`` (also on structs, which gives
-arg-min and arg-max) and ``last`` (the latest non-null value in order).
+arg-min and arg-max), ``last`` (the latest non-null value in order) and ``top`` (the
+``n`` largest values, largest first, repeats kept).
+
+Because every aggregate can be merged, a scan can go on where an earlier one ended:
+``key_totals`` gives each key's aggregates over all rows, and ``running`` takes them as
+``earlier``. A stream keeps them as its state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 1 << 20
 
-_BLOCK = "_blk"
+#: The column that ``with_blocks`` adds.
+BLOCK = "_blk"
+_BEFORE_ALL = -(1 << 62)
 
 
 @dataclass(frozen=True)
@@ -37,13 +45,14 @@ class Agg:
     """One running aggregate: output ``name``, ``kind`` and the input column.
 
     ``exclusive`` leaves the current row out (the value before the row); when
-    unset, the ``running`` call's default applies.
+    unset, the ``running`` call's default applies. ``n`` is for kind ``top`` only.
     """
 
     name: str
     kind: str
     expr: Column
     exclusive: bool | None = None
+    n: int = 3
 
 
 def _window_agg(kind: str, expr: Column) -> Column:
@@ -72,7 +81,10 @@ def _over_blocks(kind: str, total: Column) -> Column:
     return _window_agg(kind, total)
 
 
-def _merge(kind: str, earlier: Column, within: Column) -> Column:
+def _merge(agg: Agg, earlier: Column, within: Column) -> Column:
+    kind = agg.kind
+    if kind == "top":
+        return _first_n(F.concat(earlier, within), agg.n)
     if kind in ("sum", "count"):
         return F.when(earlier.isNull() & within.isNull(), F.lit(None)).otherwise(
             F.coalesce(earlier, F.lit(0)) + F.coalesce(within, F.lit(0))
@@ -84,6 +96,69 @@ def _merge(kind: str, earlier: Column, within: Column) -> Column:
     return F.coalesce(within, earlier)
 
 
+def _largest(rows: DataFrame, window: WindowSpec, value: Column, n: int, name: str, exclusive: bool) -> DataFrame:
+    """Add the array ``name``: the ``n`` largest values of the window up to each row, or before it.
+
+    The largest is a running maximum, and so is each next one: of what every row leaves
+    to it, the smaller of its value and the one above before the row. All of these
+    windows share one partitioning and order.
+    """
+    upto = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    left, columns = value, rows.columns
+    for k in range(n):
+        rows = rows.select("*", F.max(left).over(upto).alias(f"_upto{k}"), F.max(left).over(before).alias(f"_before{k}"))
+        above = F.col(f"_before{k}")
+        left = F.when(value.isNotNull() & above.isNotNull(), F.least(value, above))
+    found = [F.col(f"_before{k}" if exclusive else f"_upto{k}") for k in range(n)]
+    return rows.select(*columns, F.array_compact(F.array(*found)).alias(name))
+
+
+def _first_n(values: Column, n: int) -> Column:
+    return F.slice(F.sort_array(values, asc=False), 1, n)
+
+
+def _block_totals(
+    blocked: DataFrame, keys: list[str], order: str, aggs: Sequence[Agg], earlier: DataFrame | None
+) -> DataFrame:
+    """Each aggregate's total per key and block; ``earlier`` totals form a block before all others."""
+    part = [*keys, BLOCK]
+    plain = [_block_total(a.kind, a.expr, order).alias(a.name) for a in aggs if a.kind != "top"]
+    tables = [blocked.groupBy(*part).agg(*plain)] if plain else []
+    for a in (a for a in aggs if a.kind == "top"):
+        rank = F.row_number().over(Window.partitionBy(*part).orderBy(F.desc("_v")))
+        largest = blocked.select(*part, a.expr.alias("_v")).withColumn("_rank", rank).where(F.col("_rank") <= a.n)
+        tables.append(largest.groupBy(*part).agg(F.sort_array(F.collect_list("_v"), asc=False).alias(a.name)))
+    totals = reduce(lambda left, right: left.join(right, part), tables)
+    if earlier is None:
+        return totals
+    return totals.unionByName(earlier.select(*keys, *[a.name for a in aggs], F.lit(_BEFORE_ALL).alias(BLOCK)))
+
+
+def key_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    aggs: Sequence[Agg],
+    *,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Each key's aggregates over all rows of ``df`` and the ``earlier`` totals, by the names of ``aggs``."""
+    blocked = df if BLOCK in df.columns else with_blocks(df, order, block_rows)
+
+    def total(a: Agg) -> Column:
+        value = F.col(a.name)
+        if a.kind == "top":
+            return _first_n(F.flatten(F.collect_list(value)), a.n)
+        if a.kind == "last":
+            return F.max_by(value, F.when(value.isNotNull(), F.col(BLOCK)))
+        return _over_blocks(a.kind, value)
+
+    totals = _block_totals(blocked, list(keys), order, aggs, earlier)
+    return totals.groupBy(*keys).agg(*[total(a).alias(a.name) for a in aggs])
+
+
 def with_blocks(df: DataFrame, order: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add the block number of each row; chained ``running`` calls then share it.
 
@@ -92,12 +167,12 @@ def with_blocks(df: DataFrame, order: str, block_rows: int = DEFAULT_BLOCK_ROWS)
     The block is the exact floor of ``order / block_rows`` in 64-bit integers.
     """
     o, b = f"CAST(`{order}` AS BIGINT)", int(block_rows)
-    return df.withColumn(_BLOCK, F.expr(f"({o} - pmod({o}, {b})) div {b}"))
+    return df.withColumn(BLOCK, F.expr(f"({o} - pmod({o}, {b})) div {b}"))
 
 
 def drop_blocks(df: DataFrame) -> DataFrame:
     """Remove the block column added by ``with_blocks``."""
-    return df.drop(_BLOCK)
+    return df.drop(BLOCK)
 
 
 def running(
@@ -108,40 +183,45 @@ def running(
     *,
     exclusive: bool = False,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to each row.
 
     ``order`` must be an integral column that is unique within a key (``seq``).
     With ``exclusive`` the current row is left out (the value before the row).
     Keys must not be null; filter or coalesce them first. If ``df`` already has
-    a block column from ``with_blocks`` it is used and kept.
+    a block column from ``with_blocks`` it is used and kept. ``earlier`` has the
+    ``key_totals`` of rows that came before all of ``df``.
     """
     keys = list(keys)
-    keep_block = _BLOCK in df.columns
+    keep_block = BLOCK in df.columns
     blocked = df if keep_block else with_blocks(df, order, block_rows)
-    part = keys + [_BLOCK]
+    part = keys + [BLOCK]
     ordered = Window.partitionBy(*part).orderBy(order)
 
-    def frame(a: Agg):
-        skip = exclusive if a.exclusive is None else a.exclusive
-        return ordered.rowsBetween(Window.unboundedPreceding, -1 if skip else Window.currentRow)
-
-    within = blocked.select(
-        "*", *[_window_agg(a.kind, a.expr).over(frame(a)).alias(f"_w_{a.name}") for a in aggs]
-    )
-    totals = blocked.groupBy(*part).agg(
-        *[_block_total(a.kind, a.expr, order).alias(f"_t_{a.name}") for a in aggs]
-    )
-    w_blk = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BLOCK)
-    w_blk = w_blk.rowsBetween(Window.unboundedPreceding, -1)
-    earlier = totals.select(
-        *part, *[_over_blocks(a.kind, F.col(f"_t_{a.name}")).over(w_blk).alias(f"_e_{a.name}") for a in aggs]
-    )
-    joined = within.join(earlier, on=part, how="left")
+    def skip(a: Agg) -> bool:
+        return exclusive if a.exclusive is None else a.exclusive
+
+    def frame(a: Agg) -> WindowSpec:
+        return ordered.rowsBetween(Window.unboundedPreceding, -1 if skip(a) else Window.currentRow)
+
+    plain, tops = [a for a in aggs if a.kind != "top"], [a for a in aggs if a.kind == "top"]
+    within = blocked.select("*", *[_window_agg(a.kind, a.expr).over(frame(a)).alias(f"_w_{a.name}") for a in plain])
+    for a in tops:
+        within = _largest(within, ordered, a.expr, a.n, f"_w_{a.name}", skip(a))
+    totals = _block_totals(blocked, keys, order, aggs, earlier)
+    by_key = Window.partitionBy(*keys)
+    w_blk = by_key.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*part, *[_over_blocks(a.kind, F.col(a.name)).over(w_blk).alias(f"_e_{a.name}") for a in plain])
+    for a in tops:
+        values = totals.select(*part, F.posexplode_outer(a.name).alias("_at", "_v"))
+        merged = _largest(values, by_key.orderBy(BLOCK, "_at"), F.col("_v"), a.n, f"_e_{a.name}", True)
+        before = before.join(merged.where("coalesce(_at, 0) = 0").drop("_at", "_v"), part)
+    joined = within.join(before, on=part, how="left")
     out = joined.select(
-        *[F.col(c) for c in df.columns if c != _BLOCK],
-        *([F.col(_BLOCK)] if keep_block else []),
-        *[_merge(a.kind, F.col(f"_e_{a.name}"), F.col(f"_w_{a.name}")).alias(a.name) for a in aggs],
+        *[F.col(c) for c in df.columns if c != BLOCK],
+        *([F.col(BLOCK)] if keep_block else []),
+        *[_merge(a, F.col(f"_e_{a.name}"), F.col(f"_w_{a.name}")).alias(a.name) for a in aggs],
     )
     return out
 

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.prefix import DEFAULT_BLOCK_ROWS, Agg, drop_blocks, running, with_blocks
+from rivulet.operators.prefix import BLOCK, DEFAULT_BLOCK_ROWS, Agg, drop_blocks, running, with_blocks
 
 MICROS = 1_000_000
 
@@ -186,8 +186,9 @@ def sessions(
     src = df.where(F.col(key).isNotNull()).select(
         key, "vc", _micros(clock).alias("_start"), (_micros(clock) + gap_us).alias("_end")
     )
-    spans = src.groupBy(key, "_start").agg(F.max("_end").alias("_end"), *count_and_sum())
-    blocked = with_blocks(spans, "_start", block_micros)
+    # Placed by key and block before the first grouping, the rows need no further shuffle for the scans.
+    placed = with_blocks(src, "_start", block_micros).repartition(key, BLOCK)
+    blocked = placed.groupBy(key, BLOCK, "_start").agg(F.max("_end").alias("_end"), *count_and_sum())
     reach = running(blocked, [key], "_start", [Agg("_reach", "max", F.col("_end"))], exclusive=True)
     new = F.when(F.col("_reach").isNull() | (F.col("_start") > F.col("_reach")), 1).otherwise(0).cast("long")
     numbered = running(reach, [key], "_start", [Agg("_session", "sum", new)])

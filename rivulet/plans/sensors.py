@@ -15,7 +15,6 @@ from rivulet.functions.aggregates import register_ratio_of_sums
 from rivulet.functions.hashing import register_string_hash
 from rivulet.functions.tables import register_top_values_per_group
 from rivulet.operators import sets, topn, transforms
-from rivulet.operators.partitioning import spread
 from rivulet.sources.collection import level_bands
 from rivulet.session import scratch_path
 from rivulet.tables import load, readings
@@ -231,12 +230,13 @@ def map_with_setup(spark: SparkSession, folder: str) -> DataFrame:
 
     ``mapInPandas`` hands each task an iterator of Arrow batches; the mapper's
     setup runs before the first batch and its teardown after the last, even
-    when a batch fails. The input is spread over the cores first.
+    when a batch fails. Hashing the arrival position
+    shares the rows out evenly, however few files they come from.
     """
     schema = StructType(
         [StructField("seq", LongType()), StructField("vc_plus_one", IntegerType()), StructField("task", IntegerType())]
     )
-    src = spread(readings(spark, folder).select("seq", "vc"), "seq")
+    src = readings(spark, folder).select("seq", "vc").repartition("seq")
     return transforms.map_with_setup(src, _plus_one, schema, setup=lambda task: {"task": task}, teardown=lambda r: r.clear())
 
 

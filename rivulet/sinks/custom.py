@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 
-from rivulet.operators.partitioning import spread
-
 
 def run_writer(df: DataFrame, writer_factory, epoch_id: int | None = None) -> None:
     """Hand every partition of ``df`` to a fresh writer from ``writer_factory``.
@@ -49,7 +47,7 @@ def run_writer(df: DataFrame, writer_factory, epoch_id: int | None = None) -> No
             writer.close(error)
         yield pa.RecordBatch.from_pydict({"rows": pa.array([], pa.int64())})
 
-    spread(df).mapInArrow(each_partition, "rows BIGINT").write.format("noop").mode("overwrite").save()
+    df.mapInArrow(each_partition, "rows BIGINT").write.format("noop").mode("overwrite").save()
 
 
 class JsonLinesWriter:
