@@ -22,9 +22,9 @@ def channel_windows(
     these, and never runs back. A reading is judged by the clock of the ticks before it.
     Micro-batches come in order of arrival.
 
-    ``windows`` has the totals that no reading can change any more. State: ``open``, those
-    that may still grow; ``channels``, how far each channel is; ``clock``, the first tick
-    that later readings may still touch, and what the clock reached before it.
+    ``windows`` has the totals that are ``final``, and as state those that may still grow.
+    More state: ``channels``, how far each channel is; ``clock``, the first tick that later
+    readings may still touch, and what the clock reached before it.
     """
     rows = batch.where("id IS NOT NULL AND ts IS NOT NULL").select(
         "id", "ts", "vc", "channel", F.unix_micros("arrived").alias("at")
@@ -55,23 +55,23 @@ def channel_windows(
     judged = rows.join(clocks.select("tick", before.alias("clock")), "tick").where(F.col("clock").isNull() | (F.col("clock") < end))
     level = F.col("vc").cast("long")
     totals = judged.groupBy("id", start.alias("start")).agg(F.count(F.lit(1)).alias("rows"), F.sum(level).alias("vc_sum"))
-    totals = totals.unionByName(earlier("open", "id string, start bigint, rows bigint, vc_sum bigint"))
+    growing = earlier("windows", "id string, start bigint, rows bigint, vc_sum bigint, final boolean").where("NOT final")
+    totals = totals.unionByName(growing.drop("final"))
     totals = totals.groupBy("id", "start").agg(F.sum("rows").alias("rows"), F.sum("vc_sum").alias("vc_sum"))
 
     if next_tick is not None:
         newest = slowest.where(F.col("tick") < next_tick).agg(F.max("slowest")).first()[0]
         clock = newest if clock is None else clock if newest is None else max(clock, newest)
-    closed = F.lit(False) if clock is None else F.col("start") + size_seconds <= clock
+    final = F.lit(False) if clock is None else F.col("start") + size_seconds <= clock
     state = [] if next_tick is None else [(next_tick, clock)]
     return {
-        "windows": totals.where(closed),
-        "open": totals.where(~closed),
+        "windows": totals.withColumn("final", final),
         "channels": known.groupBy("channel").agg(*latest),
         "clock": batch.sparkSession.createDataFrame(state, "tick bigint, clock bigint"),
     }
 
 
 def windows_so_far(spark: SparkSession, root: str) -> DataFrame:
-    """The totals of all windows of ``channel_windows``, closed or still open."""
-    rows = all_rows(spark, root, "windows").unionByName(last_rows(spark, root, "open"))
+    """The totals of all windows of ``channel_windows``, final or still growing."""
+    rows = all_rows(spark, root, "windows").where("final").unionByName(last_rows(spark, root, "windows").where("NOT final"))
     return rows.select("id", F.timestamp_seconds("start").alias("window_start"), "rows", "vc_sum")
