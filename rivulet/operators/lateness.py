@@ -146,6 +146,34 @@ def late_rows(
     )
 
 
+def delay_costs(
+    df: DataFrame, delays=(0, 1, 3, 10, 30, 100, 300, 1000, 3600), size_seconds=10, key="id", block_rows=DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """For each watermark delay (s, not negative): rows dropped, and windows left complete, incomplete or lost.
+
+    All delays are judged in one pass, by how far the largest event time before a row
+    lies behind the end of its window. Without rows, all counts are zero.
+    """
+    src = df.where(F.col(key).isNotNull() & F.col("ts").isNotNull()).select("seq", key, "ts")
+    marked = global_running_max(src, "seq", F.col("ts"), "_max", block_rows=block_rows)
+    _, end = tumbling_bounds(F.col("ts"), size_seconds)
+    rows = marked.select(key, end.alias("_end"), F.coalesce(F.col("_max") - end, F.lit(-1)).alias("_over"))
+    windows = rows.groupBy(key, "_end").agg(
+        F.min("_over").alias("_least"), F.max("_over").alias("_most"),
+        *[F.count_if(F.col("_over") >= d).alias(f"_dropped{d}") for d in delays],
+    )
+    least, most = F.col("_least"), F.col("_most")
+    costs = [
+        F.struct(
+            F.lit(d).cast("long").alias("delay_s"), F.coalesce(F.sum(f"_dropped{d}"), F.lit(0)).alias("dropped"),
+            F.count_if(most < d).alias("complete"), F.count_if((most >= d) & (least < d)).alias("incomplete"),
+            F.count_if(least >= d).alias("lost"),
+        )
+        for d in delays
+    ]
+    return windows.agg(F.array(*costs).alias("costs")).select(F.inline("costs"))
+
+
 def allowed_lateness(
     df: DataFrame, size_seconds=10, delay_ms=3000, lateness_ms=2000, key="id", block_rows=DEFAULT_BLOCK_ROWS
 ) -> DataFrame:

@@ -127,3 +127,22 @@ SELECT make_timestamp(m) AS report_time, channel, make_timestamp(last_us) AS las
        min(CASE WHEN NOT idle AND max_ts IS NOT NULL THEN 1000 * max_ts - 1 END) OVER (PARTITION BY m) AS watermark_ms
 FROM flagged
 """
+
+
+def watermark_delay_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each possible watermark delay, the readings dropped and the 10 s windows left incomplete or lost."""
+    return L.delay_costs(readings(spark, folder))
+
+
+WATERMARK_DELAY_COSTS_SQL = """
+WITH marked AS (
+  SELECT id, ts - ts % 10 + 10 AS "end", max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL
+), windows AS (
+  SELECT d, id, "end", count(*) AS n, count(*) FILTER (WHERE m >= "end" + d) AS dropped
+  FROM marked, (SELECT unnest([0, 1, 3, 10, 30, 100, 300, 1000, 3600]) AS d) GROUP BY ALL
+)
+SELECT CAST(d AS BIGINT) AS delay_s, CAST(sum(dropped) AS BIGINT) AS dropped, count(*) FILTER (WHERE dropped = 0) AS complete,
+       count(*) FILTER (WHERE dropped > 0 AND dropped < n) AS incomplete, count(*) FILTER (WHERE dropped = n) AS lost
+FROM windows GROUP BY d
+"""
