@@ -11,6 +11,7 @@ quota or a sequence ends.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ CACHED_WORDS = 1_000_000
 
 #: A mark after a letter or digit begins a token, so what stands before it is a word of its own.
 _MARK = r"([\pL\pN])([.,;:!?])"
+#: Tells whether a tokenizer's words can be encoded apart: spaces, marks, digits, letters and symbols in many orders.
+_PROBE = "Hello, world! It's  3.14 (one-two)...\tna\u00efve Caf\u00e9;\nnew line: a_b@c.d \u4e2d\u6587 end. The end"
 
 
 class WordTokens(dict):
@@ -36,7 +39,8 @@ class WordTokens(dict):
 
     For tokenizers whose tokens cross neither white space nor the start of a punctuation
     mark, a text's ids are those of its words in a row. Words seen before cost a lookup;
-    the table is emptied when it holds more than ``CACHED_WORDS`` words.
+    the table is emptied when it holds more than ``CACHED_WORDS`` words. With any other
+    tokenizer, such as one whose tokens hold the space before a word, texts are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -47,6 +51,7 @@ class WordTokens(dict):
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.parted = b"".join(self._ids(re.sub(r"(\w)([.,;:!?])", r"\1 \2", _PROBE).split())) == self._ids([_PROBE])[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -73,6 +78,9 @@ class WordTokens(dict):
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text and the end id. Null texts are empty."""
+        if not self.parted:
+            end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+            return pa.array([ids + end for ids in self._ids(texts.fill_null("").to_pylist())], pa.binary())
         parted = pc.replace_substring_regex(texts.cast(pa.large_string()).fill_null(""), _MARK, r"\1 \2")
         split = pc.ascii_split_whitespace(parted)
         words = split.values.dictionary_encode()
