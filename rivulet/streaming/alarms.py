@@ -37,6 +37,7 @@ def overdue_orders(batch: DataFrame, earlier: Earlier, timeout: int = 900, delay
     creates = known.unionByName(new.withColumn("settled", F.lit(False))).groupBy("order_id", "create_ts").agg(
         F.min("first_at").alias("first_at"), F.bool_or("settled").alias("settled")
     )
+    creates = earlier.hold(creates)
     clock = earlier("clock", "ts bigint, at bigint").union(rows.select("ts", "at"))
 
     # When was each needed event time reached? A running minimum of arrivals from the latest event time down.
@@ -46,7 +47,7 @@ def overdue_orders(batch: DataFrame, earlier: Earlier, timeout: int = 900, delay
     scan = events.unionByName(needs, allowMissingColumns=True)
     reached = running(scan, [], "place", [Agg("reached_at", "min", F.col("at"))], block_rows=2 * HOUR)
     reached = reached.where("at IS NULL AND reached_at IS NOT NULL").select((-F.col("place") / 2).cast("long").alias("need"), "reached_at")
-    due = open_.join(reached, "need").withColumn("up_at", F.greatest("first_at", "reached_at"))
+    due = earlier.hold(open_.join(reached, "need").withColumn("up_at", F.greatest("first_at", "reached_at")))
 
     paid = earlier("pays", "order_id bigint, pay_ts bigint, pay_at bigint").unionByName(
         rows.where("action = 'pay'").select("order_id", F.col("ts").alias("pay_ts"), F.col("at").alias("pay_at"))
@@ -92,6 +93,7 @@ def level_alarms(batch: DataFrame, earlier: Earlier) -> dict[str, DataFrame]:
         F.min("raised_seq").alias("raised_seq"), F.min("cleared_seq").alias("cleared_seq"),
         F.sum("readings").alias("readings"), F.max("peak_vc").alias("peak_vc"),
     ).where("readings > 0").drop("run")
+    runs = earlier.hold(runs)
     latest = F.max(F.struct("issued", "rule_id", "threshold")).alias("r")
     return {
         "alarms": runs.where("cleared_seq IS NOT NULL"),

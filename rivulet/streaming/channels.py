@@ -48,6 +48,7 @@ def channel_windows(
     slowest = held.groupBy("channel", "tick").agg(F.max("top").alias("top")).groupBy("tick").agg(F.min("top").alias("slowest"))
     if first_tick is not None:
         slowest = slowest.where(F.col("tick") >= first_tick)
+    slowest = earlier.hold(slowest)
     clocks = running(slowest, [], "tick", [Agg("clock", "max", F.col("slowest"))], exclusive=True, block_rows=TICKS_PER_BLOCK)
     before = F.greatest("clock", F.lit(clock).cast("long"))
 

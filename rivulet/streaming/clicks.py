@@ -35,7 +35,8 @@ def limit_clicks(batch: DataFrame, earlier: Earlier, limit: int = 100) -> dict[s
     late can only make that time earlier.
     """
     clicks = earlier("clicks", CLICK).unionByName(batch.select("user_id", "ad_id", "province", "city", "ts")).distinct()
-    blocked = blocked_pairs(clicks, limit)
+    clicks = earlier.hold(clicks)
+    blocked = earlier.hold(blocked_pairs(clicks, limit))
     known = earlier("blocked", "user_id bigint, ad_id bigint, day date, blocked_ts bigint")
     return {"clicks": clicks, "blocked": blocked, "alerts": blocked.join(known, PAIR, "left_anti")}
 

@@ -70,6 +70,7 @@ def token_count_updates(batch: DataFrame, earlier: Earlier, text: str = "value")
         new.withColumn("new", F.lit(True))
     )
     counts = both.groupBy("token").agg(F.sum("count").alias("count"), F.bool_or("new").alias("new"))
+    counts = earlier.hold(counts)
     return {"updates": counts.where("new").drop("new"), "counts": counts.drop("new")}
 
 

@@ -35,12 +35,13 @@ def settle(batch: DataFrame, earlier: Earlier, within: int = 2, delay: int = 3)
     behind = F.least("pay_reached", "receipt_reached") - delay
     both = F.col("pay_reached").isNotNull() & F.col("receipt_reached").isNotNull()
     judged = rows.join(marks, "at").withColumn("late", both & (F.col("ts") < behind)).select(*rows.columns, "late")
+    judged = earlier.hold(judged)
 
     known = judged.where("NOT late").drop("late").unionByName(earlier("waiting", ROW))
     receipts, payments = (known.where(F.col("side") == s) for s in ("receipt", "pay"))
     r, p = receipts.alias("r"), payments.alias("p")
     meets = (F.col("r.tx_id") == F.col("p.tx_id")) & F.col("p.ts").between(F.col("r.ts") - within, F.col("r.ts") + within)
-    matched, rest = r.join(p, meets, "left_semi"), r.join(p, meets, "left_anti")
+    matched, rest = r.join(p, meets, "left_semi"), earlier.hold(r.join(p, meets, "left_anti"))
     ends = clock.agg(F.max("at").alias("at"), F.max("pay").alias("pay"), F.max("receipt").alias("receipt"))
     pay, receipt = ends.select("pay", "receipt").first()
     over = F.lit(False) if pay is None or receipt is None else F.col("ts") + within < min(pay, receipt) - delay
