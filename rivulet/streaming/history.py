@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.partitioning import spread
 from rivulet.operators.transforms import parse_readings
 
 SOURCES = ("stream", "file", "broker")
@@ -27,7 +28,7 @@ def _latest(spark: SparkSession, root: str, before: int | None = None) -> DataFr
         return None
     rows = rows if before is None else rows.where(F.col("batch") < before)
     newest = rows.groupBy("part").agg(F.max("batch").alias("batch"))
-    return rows.join(newest, ["part", "batch"], "left_semi").drop("batch")
+    return rows.join(F.broadcast(newest), ["part", "batch"], "left_semi").drop("batch")
 
 
 def history_writer(root: str) -> Callable[[DataFrame, int], None]:
@@ -43,13 +44,15 @@ def history_writer(root: str) -> Callable[[DataFrame, int], None]:
         rejected = parsed.where("reason IS NOT NULL").select("source", "position", "line", "reason")
         rejected.write.mode("overwrite").parquet(f"{root}/rejected/batch={batch_id}")
         rows = typed.select("source", *KEY).unionByName(parsed.where("reason IS NULL").select("source", *KEY))
-        counts = [F.count_if(F.col("source") == s).alias(f"{s}_rows") for s in SOURCES]
+        ones = [(F.col("source") == s).cast("long").alias(f"{s}_rows") for s in SOURCES]
         part = F.pmod(F.floor(F.col("ts") / 86_400), F.lit(PARTS)).cast("int")
-        new = rows.groupBy(*KEY).agg(*counts).withColumn("part", part)
+        new = rows.select(*KEY, part.alias("part"), *ones)
         old = _latest(batch.sparkSession, root, batch_id)
         if old is not None:
-            new = new.unionByName(old.join(new.select("part").distinct(), "part", "left_semi"))
-            new = new.groupBy(*KEY, "part").agg(*[F.sum(f"{s}_rows").alias(f"{s}_rows") for s in SOURCES])
+            # At most PARTS rows: joined by part, a busy day's readings would all meet in one task.
+            touched = F.broadcast(new.select("part").distinct())
+            new = new.unionByName(old.join(touched, "part", "left_semi"))
+        new = spread(new, *KEY).groupBy(*KEY, "part").agg(*[F.sum(f"{s}_rows").alias(f"{s}_rows") for s in SOURCES])
         target = new.hint("rebalance", "part").write.mode("overwrite").partitionBy("part")
         target.parquet(f"{root}/history/batch={batch_id}")
 

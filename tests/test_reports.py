@@ -71,3 +71,19 @@ def test_history_counts_each_source(spark, small, scratch_dir, cuts):
     counts = [f"sum({s}_rows)" for s in history.SOURCES]
     kept = history.history(spark, scratch_dir).selectExpr(*counts).first()
     assert rejected.count() + kept[1] + kept[2] == lines.count() + records.count()
+
+
+def test_a_busy_day_of_history_is_not_gathered_in_one_task(spark, scratch_dir):
+    """However large a part is, its rows are read where they lie and not moved to one task by part."""
+    rows = spark.range(50).selectExpr("'stream' source", "string(id) position", "'s1' id", "id ts", "1 vc", "string(null) line")
+    history.history_writer(scratch_dir)(rows, 0)
+    history.history_writer(scratch_dir)(rows, 1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = history.history(spark, scratch_dir)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert found.where("stream_rows = 2").count() == found.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
