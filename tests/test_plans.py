@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from rivulet.operators.prefix import global_running_max
 from rivulet.plans import click_jobs, running_jobs, sensors, text_jobs, window_jobs
 
 
@@ -47,3 +49,10 @@ def test_running_scan_partitions_windows_by_key_and_block(spark, small):
 def test_left_lateral_join_is_a_generator(spark, small):
     text = plan(text_jobs.udtf_lateral_left(spark, small))
     assert "Generate inline" in text and "Join" not in text
+
+
+def test_running_maximum_keeps_blocks_in_tasks_of_their_own(spark):
+    """Merged by their compressed size, partitions of short rows would need much memory in one task."""
+    rows = spark.range(1000).selectExpr("id seq", "id ts")
+    found = global_running_max(rows, "seq", F.col("ts"), "top", block_rows=10)
+    assert found.select("top", F.spark_partition_id().alias("task")).groupBy("task").count().count() > 1
