@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.partitioning import spread
 from rivulet.operators.prefix import DEFAULT_BLOCK_ROWS, Agg, global_running_max, running
 
 
@@ -158,7 +159,7 @@ def delay_costs(
     marked = global_running_max(src, "seq", F.col("ts"), "_max", block_rows=block_rows)
     _, end = tumbling_bounds(F.col("ts"), size_seconds)
     rows = marked.select(key, end.alias("_end"), F.coalesce(F.col("_max") - end, F.lit(-1)).alias("_over"))
-    windows = rows.groupBy(key, "_end").agg(
+    windows = spread(rows, key, "_end").groupBy(key, "_end").agg(
         F.min("_over").alias("_least"), F.max("_over").alias("_most"),
         *[F.count_if(F.col("_over") >= d).alias(f"_dropped{d}") for d in delays],
     )

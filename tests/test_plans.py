@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.prefix import global_running_max
-from rivulet.plans import click_jobs, running_jobs, sensors, text_jobs, window_jobs
+from rivulet.plans import click_jobs, lateness_jobs, running_jobs, sensors, text_jobs, window_jobs
 
 
 def plan(df) -> str:
@@ -56,3 +58,7 @@ def test_running_maximum_keeps_blocks_in_tasks_of_their_own(spark):
     rows = spark.range(1000).selectExpr("id seq", "id ts")
     found = global_running_max(rows, "seq", F.col("ts"), "top", block_rows=10)
     assert found.select("top", F.spark_partition_id().alias("task")).groupBy("task").count().count() > 1
+
+
+def test_windows_of_delay_costs_are_grouped_in_separate_tasks(spark, small):
+    assert re.search(r"hashpartitioning\(id#\d+, _end#\d+L, 8\), REPARTITION_BY_NUM", plan(lateness_jobs.watermark_delay_costs(spark, small)))
