@@ -1,16 +1,17 @@
 """Click-log and login-log jobs: hourly counts, top ads, abuse alerts, failed-login bursts.
 
 Log exports repeat lines, so each job first drops identical rows (all columns
-equal, nulls equal). Sliding windows are expanded after a per-slot partial
-count, not per raw click, so the copy factor applies to aggregates only.
+equal, nulls equal). Sliding windows are expanded after a per-slot count, not per
+raw click, so the copy factor applies to aggregates only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import floor_to
+from rivulet.operators.partitioning import spread
 from rivulet.operators.prefix import previous_value
 from rivulet.operators.topn import ranked_counts
 from rivulet.tables import load
@@ -50,17 +51,26 @@ FROM (SELECT province, CAST(floor(ts / 3600.0) * 3600 AS BIGINT) AS h FROM norm)
 def ad_click_top_ads(spark: SparkSession, folder: str, n: int = 3, size: int = 3600, slide: int = 300) -> DataFrame:
     """Every 5 minutes, the three most clicked ads per province over the last hour.
 
-    Clicks are counted once per (province, ad, 5-minute slot); each slot count is
-    then copied into the 12 one-hour windows that cover it and summed.
+    Clicks are counted once per (province, ad, 5-minute slot). A window's count is
+    summed at its latest slot with clicks, from the slots of the hour before, so the
+    windows that share a slot need no grouping.
     """
     clicks = distinct_clicks(spark, folder)
     slot = floor_to(F.col("ts"), slide)
     per_slot = clicks.groupBy("province", "ad_id", slot.alias("_slot")).agg(F.count(F.lit(1)).alias("_n"))
-    copies = size // slide
-    ends = F.sequence(F.col("_slot") + slide, F.col("_slot") + copies * slide, F.lit(slide).cast("long"))
-    per_window = per_slot.select("province", "ad_id", "_n", F.explode(ends).alias("_end")).groupBy(
-        "province", "_end", "ad_id"
-    ).agg(F.sum("_n").alias("clicks"))
+    span = size // slide * slide
+    by_ad = Window.partitionBy("province", "ad_id").orderBy("_slot")
+    recent = F.collect_list(F.struct("_slot", "_n")).over(by_ad.rangeBetween(slide - span, 0))
+    last_end = F.least(F.col("_slot") + span, F.lead("_slot").over(by_ad))
+    slots = spread(per_slot, "province", "ad_id").select(
+        "province", "ad_id", recent.alias("_recent"), F.sequence(F.col("_slot") + slide, last_end, F.lit(slide).cast("long")).alias("_ends")
+    )
+
+    def counted(end: Column) -> Column:
+        inside = F.filter("_recent", lambda s: s["_slot"] >= end - span)
+        return F.struct(end.alias("_end"), F.aggregate(inside, F.lit(0).cast("long"), lambda n, s: n + s["_n"]).alias("clicks"))
+
+    per_window = slots.select("province", "ad_id", F.inline(F.transform("_ends", counted)))
     ranked = ranked_counts(per_window, ["province", "_end"], "ad_id", "clicks", n)
     return ranked.select("province", F.timestamp_seconds("_end").alias("window_end"), "rank", "ad_id", "clicks")
 

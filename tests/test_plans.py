@@ -62,3 +62,9 @@ def test_running_maximum_keeps_blocks_in_tasks_of_their_own(spark):
 
 def test_windows_of_delay_costs_are_grouped_in_separate_tasks(spark, small):
     assert re.search(r"hashpartitioning\(id#\d+, _end#\d+L, 8\), REPARTITION_BY_NUM", plan(lateness_jobs.watermark_delay_costs(spark, small)))
+
+
+def test_top_ads_group_clicks_before_windows_are_expanded(spark, small):
+    """No grouping may follow the expansion, which makes up to 12 rows of each."""
+    text = plan(click_jobs.ad_click_top_ads(spark, small))
+    assert "Generate inline" in text and "Aggregate" not in text[: text.index("Generate inline")]
