@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.operators.prefix import Agg, key_totals, running
+from rivulet.operators.prefix import BLOCK, Agg, key_totals, running
 from rivulet.streaming import channels, profile, staged
 from rivulet.tables import load
 from tests.oracle import assert_same
@@ -23,6 +23,17 @@ def test_running_profile(spark, odd, streamed):
     assert profile.profile_differences(results, readings.withColumn("ts", F.lit(0))).count() == 0
 
 
+@pytest.mark.parametrize("gap", [1, 128, 1 << 40])
+def test_gaps_in_the_order_do_not_add_blocks(spark, scratch_dir, gap):
+    rows = spark.range(4000).select((F.col("id") * gap).alias("seq"), (F.col("id") % 7).cast("string").alias("id"), F.lit(1).alias("vc"))
+    earlier = staged.Earlier(spark, scratch_dir, 0)
+    results = profile.running_profile(rows, earlier, block_rows=1000)["results"]
+    blocks = earlier._held[-1].select(BLOCK).distinct().count()
+    last = results.where(F.col("seq") == 3999 * gap).first()
+    earlier.release()
+    assert 3 <= blocks <= 6 and last["vc_total"] == last["vc_count"] == 572
+
+
 def test_differences_name_every_unequal_row(spark, odd, streamed):
     readings = load(spark, odd, "readings").select("seq", "id", "vc", "ts")
     results = staged.all_rows(spark, streamed(readings, "seq", profile.running_profile), "results")
