@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import asof_threshold
-from rivulet.operators.prefix import Agg, running
+from rivulet.operators.partitioning import spread
+from rivulet.operators.prefix import BLOCK, Agg, running, with_blocks
 from rivulet.streaming.staged import Earlier, all_rows, last_rows
 
 HOUR = 3600
@@ -79,7 +80,9 @@ def level_alarms(batch: DataFrame, earlier: Earlier) -> dict[str, DataFrame]:
     )
     readings = batch.where("id IS NOT NULL AND vc IS NOT NULL").select("seq", "id", "vc", "arrived")
     high = F.col("vc") > F.col("threshold")
-    judged = asof_threshold(readings, rules).withColumn("high", high)
+    judged = asof_threshold(readings, rules).select("seq", "id", "vc", high.alias("high"))
+    # The scan below reads these rows twice, by sensor and block: they are judged and dealt once.
+    judged = earlier.hold(spread(with_blocks(judged, "seq"), "id", BLOCK))
     # A run of high readings and the reading that clears it have one number.
     counted = running(judged, ["id"], "seq", [Agg("clears", "count", F.when(~F.col("high"), 1))])
     parts = counted.select(
