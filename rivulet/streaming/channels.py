@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.lateness import tumbling_bounds
+from rivulet.operators.partitioning import spread
 from rivulet.operators.prefix import BLOCK, Agg, running, with_blocks
 from rivulet.streaming.staged import Earlier, all_rows, last_rows
 
@@ -40,10 +41,12 @@ def channel_windows(
 
     # A channel's state holds from its tick to the next one with a reading, or until it is idle.
     ticks = with_blocks(known.groupBy("channel", "tick").agg(*latest), "tick", TICKS_PER_BLOCK)
-    ticks = running(ticks, ["channel"], "tick", [Agg("top", "max", F.col("reached"))])
+    # The scan reads the ticks twice, and the state below once more: they are summed up and dealt once.
+    ticks = earlier.hold(spread(ticks, "channel", BLOCK))
+    tops = running(ticks, ["channel"], "tick", [Agg("top", "max", F.col("reached"))])
     following = F.lead("tick").over(Window.partitionBy("channel", BLOCK).orderBy("tick"))
     active_to = F.expr(f"(at + {int(idle_seconds * 1_000_000)}) div {tick_micros}")
-    held = ticks.withColumn("to", F.least(active_to, following - 1)).where("tick <= to")
+    held = tops.withColumn("to", F.least(active_to, following - 1)).where("tick <= to")
     held = held.select("channel", "top", F.explode(F.sequence("tick", "to")).alias("tick"))
     slowest = held.groupBy("channel", "tick").agg(F.max("top").alias("top")).groupBy("tick").agg(F.min("top").alias("slowest"))
     if first_tick is not None:
@@ -54,11 +57,9 @@ def channel_windows(
 
     start, end = tumbling_bounds(F.col("ts"), size_seconds)
     judged = rows.join(clocks.select("tick", before.alias("clock")), "tick").where(F.col("clock").isNull() | (F.col("clock") < end))
-    level = F.col("vc").cast("long")
-    totals = judged.groupBy("id", start.alias("start")).agg(F.count(F.lit(1)).alias("rows"), F.sum(level).alias("vc_sum"))
+    new = judged.select("id", start.alias("start"), F.lit(1).cast("long").alias("rows"), F.col("vc").cast("long").alias("vc_sum"))
     growing = earlier("windows", "id string, start bigint, rows bigint, vc_sum bigint, final boolean").where("NOT final")
-    totals = totals.unionByName(growing.drop("final"))
-    totals = totals.groupBy("id", "start").agg(F.sum("rows").alias("rows"), F.sum("vc_sum").alias("vc_sum"))
+    totals = new.unionByName(growing.drop("final")).groupBy("id", "start").agg(F.sum("rows").alias("rows"), F.sum("vc_sum").alias("vc_sum"))
 
     if next_tick is not None:
         newest = slowest.where(F.col("tick") < next_tick).agg(F.max("slowest")).first()[0]
@@ -67,7 +68,7 @@ def channel_windows(
     state = [] if next_tick is None else [(next_tick, clock)]
     return {
         "windows": totals.withColumn("final", final),
-        "channels": known.groupBy("channel").agg(*latest),
+        "channels": ticks.groupBy("channel").agg(*latest),
         "clock": batch.sparkSession.createDataFrame(state, "tick bigint, clock bigint"),
     }
 

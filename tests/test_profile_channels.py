@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from functools import partial
 
@@ -86,3 +87,39 @@ def test_slowest_active_channel_sets_the_clock(spark, folder, request, streamed)
     assert len(got) == len(want) and {(r["id"], micros(r["window_start"]) // 1_000_000): (r["rows"], r["vc_sum"]) for r in got} == want
     admitted = sum(n for n, _ in want.values())
     assert admitted < readings.where("id IS NOT NULL AND ts IS NOT NULL").count()
+
+
+def test_channel_windows_on_odd_rows(spark, streamed):
+    """A null channel, null ids, times and levels, an empty id, repeated readings, and a channel that falls silent."""
+    rows = [
+        (1, "a", 5, 1, 0, 100.0), (2, "a", 5, 1, 0, 100.0), (3, None, 900, 1, 0, 100.1), (4, "", 12, None, None, 100.3), (5, "b", None, 1, 1, 100.4),
+        (6, "b", 31, 2, 1, 100.5), (7, "a", 9, 3, 0, 101.0), (8, "a", 64, None, 1, 109.0), (9, "", 13, 4, 1, 109.5), (10, "a", 66, 5, None, 110.0),
+        (11, "a", 8, 6, None, 111.0),
+    ]
+    readings = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, vc int, channel int, at double").withColumn("arrived", F.timestamp_seconds("at"))
+    got = channels.windows_so_far(spark, streamed(readings, "seq", channels.channel_windows)).collect()
+    want = plain_windows(readings.collect())
+    assert len(got) == len(want) and {(r["id"], micros(r["window_start"]) // 1_000_000): (r["rows"], r["vc_sum"]) for r in got} == want
+    assert 0 < sum(n for n, _ in want.values()) < 9
+
+
+def test_channel_windows_sum_ticks_and_windows_once(spark, small, scratch_dir):
+    """A micro-batch is read for its last tick, for how far each channel is, and for the windows."""
+    read = spark.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    readings = load(spark, small, "readings").select("seq", "id", "ts", "vc", "channel", "arrived")
+    earlier = staged.Earlier(spark, scratch_dir, 0)
+    try:
+        tables = channels.channel_windows(readings.mapInArrow(pass_on, readings.schema), earlier)
+        for rows in tables.values():
+            rows.write.format("noop").mode("overwrite").save()
+        assert read.value == 3 * readings.count()
+        plan = tables["windows"]._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"hashpartitioning\(id#\d+, start#\d+L", plan)) == 1
+    finally:
+        earlier.release()
